@@ -58,7 +58,7 @@ def _model_values(nodes: pd.DataFrame, X: np.ndarray) -> np.ndarray:
     return predict_arrays(
         nodes["tree"].astype(np.int64).to_numpy(), nodes["node"].astype(np.int64).to_numpy(),
         leaf, feature, nodes["threshold"].astype(float).to_numpy(),
-        nodes["default_left"].fillna(False).astype(bool).to_numpy(),
+        nodes["default_left"].astype("boolean").fillna(False).to_numpy(dtype=bool),
         nodes["left"].fillna(0).astype(np.int64).to_numpy(),
         nodes["right"].fillna(0).astype(np.int64).to_numpy(),
         nodes["value"].fillna(0.0).astype(float).to_numpy(), init, X)
