@@ -18,14 +18,17 @@ from tidecast.functions.columns import nan_to_null, tidy_symbol
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 
 
-def _newest_max(value: str, stamp: str = "fetched_at"):
-    """Largest non-null ``value`` among the rows with the greatest ``stamp``.
+def newest_delivery(rows: DataFrame, keys, values, stamp: str = "fetched_at") -> DataFrame:
+    """Per key, each value from the newest delivery; ties merge by their largest non-null value.
 
-    ``max`` over ``(stamp, value)`` pairs picks the greatest stamp first, and
-    among its rows the largest value, NULL sorting lowest; a group whose
-    newest rows are all NULL therefore yields NULL.
+    Two hash aggregations, both with map-side partial aggregation: first
+    per (key, delivery) the largest value, which removes exact repeats and
+    merges rows delivered together; then per key the value of the newest
+    delivery, now unique.
     """
-    return F.max(F.struct(F.col(stamp).alias("s"), F.col(value).alias("v")))["v"]
+    per_delivery = rows.groupBy(*keys, stamp).agg(*[F.max(c).alias(c) for c in values])
+    return per_delivery.groupBy(*keys).agg(
+        *[F.max_by(c, stamp).alias(c) for c in values], F.max(stamp).alias(stamp))
 
 
 def tidy_bars(feed: DataFrame) -> DataFrame:
@@ -45,9 +48,7 @@ def clean_bars(feed: DataFrame, known_at=None) -> DataFrame:
     rows = tidy_bars(feed)
     if known_at is not None:
         rows = rows.where(F.col("fetched_at") <= F.lit(known_at).cast("timestamp"))
-    return rows.groupBy("symbol", "date").agg(
-        *[_newest_max(c).alias(c) for c in BAR_VALUES],
-        F.max("fetched_at").alias("fetched_at"))
+    return newest_delivery(rows, ["symbol", "date"], BAR_VALUES)
 
 
 def bar_revisions(feed: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def clean_context(feed: DataFrame, known_at=None) -> DataFrame:
     rows = feed.select("series", "date", nan_to_null("close").alias("close"), "fetched_at")
     if known_at is not None:
         rows = rows.where(F.col("fetched_at") <= F.lit(known_at).cast("timestamp"))
-    return rows.groupBy("series", "date").agg(_newest_max("close").alias("close"))
+    return newest_delivery(rows, ["series", "date"], ["close"]).select("series", "date", "close")
 
 
 def context_wide(context: DataFrame) -> DataFrame:
