@@ -40,6 +40,15 @@ def _bin_edges(x: np.ndarray, max_bins: int) -> np.ndarray:
     return np.unique(qs)
 
 
+def quantile(values: np.ndarray, q: float) -> float:
+    """The ``q`` quantile, interpolating linearly between sorted values at ``q * (m - 1)``."""
+    v = np.sort(values)
+    pos = q * (len(v) - 1)
+    lo = int(np.floor(pos))
+    hi = min(lo + 1, len(v) - 1)
+    return float(v[lo] + (v[hi] - v[lo]) * (pos - lo))
+
+
 class _Leaf:
     __slots__ = ("node", "rows", "grad_hist", "count_hist", "best")
 
@@ -65,8 +74,8 @@ def fit(X: np.ndarray, y: np.ndarray, objective: str = "regression", alpha: floa
     X = np.asarray(X, dtype=float)
     y = np.asarray(y, dtype=float)
     n, n_features = X.shape
-    quantile = objective == "quantile"
-    init = float(np.quantile(y, alpha)) if quantile else float(np.mean(y))
+    pinball = objective == "quantile"
+    init = quantile(y, alpha) if pinball and len(y) else float(np.mean(y)) if len(y) else 0.0
     if n == 0 or n_estimators <= 0:
         return init, []
 
@@ -95,28 +104,35 @@ def fit(X: np.ndarray, y: np.ndarray, objective: str = "regression", alpha: floa
         ch = np.bincount(flat, minlength=total).astype(float)
         return gh, ch
 
-    def best_split(leaf, allowed):
-        m = len(leaf.rows)
-        if m < 2 * min_child_samples:
-            return None
-        gl = np.cumsum(leaf.grad_hist.reshape(n_features, width), axis=1)
-        nl = np.cumsum(leaf.count_hist.reshape(n_features, width), axis=1)
-        g_tot = gl[:, -1:]
+    def best_splits(leaves, allowed):
+        """Best split of each leaf, evaluated together: ``(gain, bin)`` or None."""
+        out = [None] * len(leaves)
+        live = [i for i, lf in enumerate(leaves) if len(lf.rows) >= 2 * min_child_samples]
+        if not live:
+            return out
+        k = len(live)
+        gh = np.stack([leaves[i].grad_hist for i in live]).reshape(k, n_features, width)
+        ch = np.stack([leaves[i].count_hist for i in live]).reshape(k, n_features, width)
+        gl = np.cumsum(gh, axis=2)
+        nl = np.cumsum(ch, axis=2)
+        g_tot = gl[:, :1, -1:]
+        m = np.array([len(leaves[i].rows) for i in live], dtype=float)[:, None, None]
         gr, nr = g_tot - gl, m - nl
         ok = allowed & (nl >= min_child_samples) & (nr >= min_child_samples)
-        if not ok.any():
-            return None
-        gain = gl * gl / (nl + reg_lambda) + gr * gr / (nr + reg_lambda)
-        gain = np.where(ok, gain, -np.inf)
-        b = int(np.argmax(gain))
-        best = gain.flat[b] - g_tot[0, 0] ** 2 / (m + reg_lambda)
-        if not best > 1e-15:
-            return None
-        return float(best), b
+        gain = np.where(ok, gl * gl / (nl + reg_lambda) + gr * gr / (nr + reg_lambda), -np.inf)
+        flat = gain.reshape(k, -1)
+        best_bins = flat.argmax(axis=1)
+        parent = (g_tot[:, 0, 0] ** 2) / (m[:, 0, 0] + reg_lambda)
+        for j, i in enumerate(live):
+            b = int(best_bins[j])
+            g = flat[j, b] - parent[j]
+            if np.isfinite(flat[j, b]) and g > 1e-15:
+                out[i] = (float(g), b)
+        return out
 
     for t in range(n_estimators):
         residual = y - pred
-        if quantile:
+        if pinball:
             grad = np.where(residual > 0, -alpha, 1.0 - alpha)
         else:
             grad = -residual
@@ -124,7 +140,7 @@ def fit(X: np.ndarray, y: np.ndarray, objective: str = "regression", alpha: floa
         allowed = splittable & np.isin(np.arange(n_features), chosen)[:, None]
         root_rows = np.arange(n)
         root = _Leaf(0, root_rows, *histograms(root_rows, grad))
-        root.best = best_split(root, allowed)
+        root.best = best_splits([root], allowed)[0]
         heap, leaves, splits = [], [], {}
         next_id = 1
         if root.best:
@@ -152,8 +168,8 @@ def fit(X: np.ndarray, y: np.ndarray, objective: str = "regression", alpha: floa
                                  next_id, next_id + 1)
             next_id += 2
             n_leaves += 1
+            left.best, right.best = best_splits([left, right], allowed)
             for child in (left, right):
-                child.best = best_split(child, allowed)
                 if child.best:
                     heapq.heappush(heap, (-child.best[0], child.node, child))
                 else:
@@ -163,8 +179,8 @@ def fit(X: np.ndarray, y: np.ndarray, objective: str = "regression", alpha: floa
             nodes.append((t, node, j, thr, dl, lft, rgt, None))
         for leaf in leaves:
             r = residual[leaf.rows]
-            if quantile:
-                value = float(np.quantile(r, alpha))
+            if pinball:
+                value = quantile(r, alpha)
             else:
                 value = float(r.sum() / (len(r) + reg_lambda))
             value *= learning_rate
