@@ -22,6 +22,12 @@ def _q_tag(q: float) -> str:
     return str(q).replace(".", "_")
 
 
+def ntz_literal(value) -> "F.Column":
+    """A zone-less timestamp literal, built from text so no time zone can shift it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def log_records(forecasts: DataFrame, generated_at) -> DataFrame:
     """One log record per symbol from per-horizon forecasts.
 
@@ -42,7 +48,7 @@ def log_records(forecasts: DataFrame, generated_at) -> DataFrame:
         F.max("as_of_date").alias("as_of_close_date"), F.max("last_close").alias("last_close"),
         *per_h)
     cols = {"symbol": F.col("symbol"),
-            "date_generated": F.lit(generated_at).cast("timestamp_ntz"),
+            "date_generated": ntz_literal(generated_at),
             "as_of_close_date": F.col("as_of_close_date"), "last_close": F.col("last_close")}
     for h, n in HORIZONS:
         cols[f"pred_for_{h}"] = add_weekdays("as_of_close_date", n)
