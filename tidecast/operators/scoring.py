@@ -17,6 +17,7 @@ from pyspark.sql.types import (DateType, DoubleType, StringType, StructField, St
 
 from tidecast.config import FEATURES, QUANTILES
 from tidecast.operators.boosting import predict_arrays
+from tidecast.session import ship_package
 
 QUANTILE_COLUMNS = {q: f"q{int(round(q * 100))}" for q in QUANTILES}
 
@@ -93,6 +94,7 @@ def score_rows(features: DataFrame, models: DataFrame) -> DataFrame:
     the model-store columns.  Returns ``symbol, date, horizon, pred, q10,
     q50, q90``: the point model's value and the quantile models' values.
     """
+    ship_package(features.sparkSession)
     rows = features.select("symbol", "date", *FEATURES)
     nodes = model_nodes(models)
     return (rows.groupBy("symbol").cogroup(nodes.groupBy("symbol"))
