@@ -85,8 +85,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document; a third of the documents is held out from learning."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     held_out = _fold(3) == 1
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.fit(labelled), name="score")
+    model = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, name="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

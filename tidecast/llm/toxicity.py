@@ -151,17 +151,20 @@ def _regression(x: np.ndarray, y: np.ndarray, rounds: int = 3000, penalty: float
     return w
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_documents: int = 20_000,
-        max_terms: int = 5_000, max_ordinary: int = 200_000) -> ToxicityModel:
-    """A model of the rows of ``labelled`` whose label is 1, against those whose label is 0.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic",
+        max_documents: int = 20_000, max_terms: int = 5_000, max_ordinary: int = 200_000) -> ToxicityModel:
+    """A model of the documents whose label is 1, against those whose label is 0.
 
-    Learns from about ``max_documents`` different texts of each label, chosen by hash.
+    Learns from about ``max_documents`` documents of each label, chosen by a
+    hash of their ids, so that only those texts are gathered.
     """
-    rows = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("int").alias("toxic"))
-            .where("text IS NOT NULL AND toxic IN (0, 1)"))
+    rows = (labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label}`").cast("int").alias("toxic"))
+            .where("id IS NOT NULL AND toxic IN (0, 1)"))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, max_documents / sizes.get(1, 1)).otherwise(max_documents / sizes.get(0, 1))
-    sample = durable(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct())
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = durable(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").alias("text")).dropna()
+                     .join(F.broadcast(chosen), "id").select("text", "toxic").distinct())
 
     # A word counts once for each pair of neighbours: copies of one text don't make its words terms.
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
