@@ -187,7 +187,7 @@ def test_csv_round_trip(spark, scratch):
                   last_close=440.1000061035156, pred_ret_t1=0.0364081723367698)
     df = spark.createDataFrame([tuple(values[c] for c in LOG_COLUMNS)], FORECAST_LOG)
     fl.write_csv(df, f"{scratch}/csv")
-    header = open(next(__import__("glob").iglob(f"{scratch}/csv/part-*.csv"))).readline()
+    header = open(min(__import__("glob").glob(f"{scratch}/csv/*.csv"))).readline()
     assert "q_ret_t1_0.1" in header and "q_ret_t1_p10" not in header
     assert fl.read_csv(spark, f"{scratch}/csv").collect() == df.collect()
 

@@ -13,7 +13,7 @@ def plan_text(df):
 
 
 def test_feature_plan_has_no_python_and_no_nested_loops(spark, odd_dir):
-    text = plan_text(fjobs.feature_matrix(spark, odd_dir))
+    text = plan_text(fjobs.features_of(spark, odd_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "SinglePartition" not in text

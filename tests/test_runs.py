@@ -55,3 +55,33 @@ def test_upsert_replaces_whole_record(spark, odd_dir):
     hit = merged.where((F.col("symbol") == key[0]) & (F.col("as_of_close_date") == key[1]))
     assert hit.first().last_close == 1.0
     assert rows(fl.upsert(merged, one)) == rows(merged)
+
+
+def test_first_run_starts_log_and_store_and_can_be_repeated(spark, odd_dir, scratch):
+    from tidecast.operators import models
+    from tidecast.sources import store
+    feeds = f"{scratch}/feeds"
+    some = [r[0] for r in ljobs.tables.bar_feed(spark, odd_dir).where("symbol = upper(trim(symbol))").groupBy("symbol")
+            .count().where("count > 1000").orderBy("symbol").limit(2).collect()]
+    for name in ("context_feed", "earnings_calendar"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{feeds}/{name}.parquet")
+    bars = spark.read.parquet(f"{odd_dir}/bar_feed.parquet").where(F.upper(F.trim("symbol")).isin(some))
+    # A made-up ticker that lists after the run's end.
+    late = bars.limit(1).withColumn("symbol", F.lit("LATER")).withColumn("date", F.lit(dt.date(2026, 1, 5)))
+    bars.unionByName(late).write.parquet(f"{feeds}/bar_feed.parquet")
+    where = dict(policy="always", trees=2, log_root=f"{scratch}/log", store_root=f"{scratch}/store")
+    first, second = (runs.run_daily(spark, feeds, **where) for _ in range(2))
+    assert first.log.count() == len(some) and rows(first.log) == rows(second.log)
+    assert {r.symbol for r in first.checks.where("NOT ok").collect()} == {"LATER"}
+    kept = store.read_store(spark, feeds, f"{scratch}/store")
+    assert kept.count() == 8 * len(some) and models.loaded_sets(kept).count() == len(some)
+    loaded = runs.run_daily(spark, feeds, store_root=f"{scratch}/store", log_root=f"{scratch}/other")
+    assert rows(loaded.log) == rows(first.log)
+
+
+def test_export_has_one_header_line(spark, odd_dir, scratch):
+    import glob
+    fl.write_csv(ljobs.forecast_log_compact(spark, odd_dir).repartition(3), f"{scratch}/csv")
+    lines = [line for f in sorted(glob.glob(f"{scratch}/csv/*.csv")) for line in open(f)]
+    assert lines[0].startswith("symbol,date_generated,") and sum("date_generated" in line for line in lines) == 1
+    assert rows(fl.read_csv(spark, f"{scratch}/csv")) == rows(ljobs.forecast_log_compact(spark, odd_dir))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidecast.config import HORIZONS, QUANTILE_SUFFIX, QUANTILES
 from tidecast.functions.columns import add_weekdays, log_ratio, utc_wall_clock
-from tidecast.schemas import LOG_COLUMNS
+from tidecast.schemas import FORECAST_LOG, LOG_COLUMNS
+from tidecast.sources import snapshots
 
 LOG_KEY = ("symbol", "as_of_close_date")
 
@@ -176,24 +178,32 @@ def dotted_name(c: str) -> str:
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+#: Holds the header line of a log folder; its name sorts before those of the parts with the rows.
+HEADER_FILE = "header.csv"
+
+
 def write_csv(log: DataFrame, path: str) -> None:
-    """Write the log as header-first CSV text with the file's dotted column names.
+    """Write the log as CSV text: one header line with dotted column names, then the rows.
 
-    Each part file starts with one header line; NULL is an empty field.
+    ``path`` becomes a folder whose files, in order of their names, make up the
+    text.  NULL is an empty field.
     """
-    (log.select(*[F.col(c).alias(dotted_name(c)) for c in LOG_COLUMNS])
-     .write.mode("errorifexists")
-     .option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
+    (log.select(*LOG_COLUMNS).write.mode("errorifexists").option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("nullValue", "").csv(path))
+    file, fs = snapshots._fs(log.sparkSession, f"{path.rstrip('/')}/{HEADER_FILE}")
+    out = fs.create(file, False)
+    out.write(bytearray((",".join(map(dotted_name, LOG_COLUMNS)) + "\n").encode()))
+    out.close()
 
 
 def read_csv(spark, path: str) -> DataFrame:
-    """Read a log CSV written with dotted names back with the log's declared schema."""
-    from pyspark.sql.types import StructField, StructType
-    from tidecast.schemas import FORECAST_LOG
-    file_schema = StructType([StructField(dotted_name(f.name), f.dataType, True)
-                              for f in FORECAST_LOG.fields])
-    df = (spark.read.schema(file_schema).option("header", True)
-          .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("enforceSchema", False)
-          .option("mode", "FAILFAST").csv(path))
-    return df.toDF(*LOG_COLUMNS)
+    """Read a log CSV back with the log's declared schema.
+
+    ``path`` is a folder written by :func:`write_csv`, or text with its header line in each file.
+    """
+    file_schema = StructType([StructField(dotted_name(f.name), f.dataType, True) for f in FORECAST_LOG.fields])
+    header, fs = snapshots._fs(spark, f"{path.rstrip('/')}/{HEADER_FILE}")
+    reader = (spark.read.schema(file_schema).option("timestampNTZFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST"))
+    if fs.exists(header):
+        return reader.csv(f"{path.rstrip('/')}/part-*").toDF(*LOG_COLUMNS)
+    return reader.option("header", True).option("enforceSchema", False).csv(path).toDF(*LOG_COLUMNS)

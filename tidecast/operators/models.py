@@ -8,7 +8,7 @@ only touched by a semi-join once the chosen saves are known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast import schemas
@@ -169,7 +169,13 @@ def lookahead(latest: DataFrame, models: DataFrame) -> DataFrame:
                     (F.col("trained_through") >= F.col("as_of_date")).alias("lookahead")))
 
 
-def newest_per(df: DataFrame, keys, order: str) -> DataFrame:
-    """The row with the greatest ``order`` per key (ties among copies only)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(order))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def newest_rows(store: DataFrame, version: str) -> DataFrame:
+    """The store without models that a later save at the same time replaced.
+
+    ``version`` numbers the saves; it is dropped.
+    """
+    key = ["symbol", "saved_at", "horizon", "objective", F.coalesce("alpha", F.lit(-1.0)).alias("_alpha")]
+    keyed = store.withColumn("_alpha", F.coalesce("alpha", F.lit(-1.0)))
+    newest = store.groupBy(*key).agg(F.max(version).alias(version))
+    names = ["symbol", "saved_at", "horizon", "objective", "_alpha", version]
+    return keyed.join(newest, names, "left_semi").drop("_alpha", version)

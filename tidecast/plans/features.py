@@ -10,7 +10,7 @@ from tidecast.operators import features as feat
 from tidecast.operators import folds, profiles, quality
 from tidecast.operators.ingest import clean_bars, clean_context, context_wide, event_dates
 from tidecast.plans.inputs import CLEAN_BARS_SQL, CONTEXT_WIDE_SQL, EVENT_DATES_SQL
-from tidecast.sources import tables
+from tidecast.sources import snapshots, tables
 
 CONFIG = ForecastConfig()
 
@@ -41,9 +41,6 @@ def _columns(*names):
     return job
 
 
-log_returns_columns = ("ret", "spy_ret")
-
-
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day log-return of each ticker's close and of the market close, on base rows."""
     bars, ctx, _ = inputs(spark, data_dir)
@@ -78,9 +75,10 @@ forward_return_targets = _columns("t1", "t5")
 forward_return_targets.__doc__ = "Log-return to the close one and five rows later."
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """All 25 features and both targets per ticker and day."""
-    return features_of(spark, data_dir, start, end)
+def feature_matrix(spark: SparkSession, data_dir: str, start=None, end=None,
+                   out_dir: str | None = None) -> DataFrame:
+    """All 25 features and both targets per ticker and day, written as a table."""
+    return snapshots.written(features_of(spark, data_dir, start, end), "features", out_dir)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,13 @@ def forecast_log_rows(spark: SparkSession, data_dir: str,
 
 
 def forecast_log_upsert(spark: SparkSession, data_dir: str,
-                        generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
-    """The log after merging the new records: a new record replaces the whole old one."""
-    return fl.upsert(tables.forecast_log(spark, data_dir),
-                     forecast_log_rows(spark, data_dir, generated_at))
+                        generated_at=DEFAULT_GENERATED_AT, log_root: str | None = None) -> DataFrame:
+    """The log after merging the new records, written as a new snapshot.
+
+    A new record replaces the whole old one.
+    """
+    merged = fl.upsert(tables.forecast_log(spark, data_dir), forecast_log_rows(spark, data_dir, generated_at))
+    return snapshots.written(merged, "forecast-log", log_root)
 
 
 def forecast_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,12 +57,15 @@ def backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
                                clean_bars(tables.bar_feed(spark, data_dir)))
 
 
-def actuals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual closes and returns of logged forecasts, from the clean bars."""
+def actuals_backfill(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
+    """Actual closes and returns of logged forecasts, from the clean bars.
+
+    The whole filled log is written as a new snapshot.
+    """
     cols = ["symbol", "as_of_close_date", "last_close"]
     for h, _ in HORIZONS:
         cols += [f"pred_for_{h}", f"actual_close_{h}", f"actual_ret_{h}"]
-    return backfilled(spark, data_dir).select(*cols)
+    return snapshots.written(backfilled(spark, data_dir), "forecast-log", log_root).select(*cols)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tidecast.operators.ingest import clean_bars
 from tidecast.plans import features as fjobs
 from tidecast.plans.features import LATEST_FEATURE_ROW_SQL, TRAINING_WINDOW_SQL, FEATURE_MATRIX_SQL
 from tidecast.plans.inputs import CLEAN_BARS_SQL
-from tidecast.sources import tables
+from tidecast.sources import snapshots, tables
 
 
 def store(spark: SparkSession, data_dir: str, known_at=None) -> DataFrame:
@@ -43,9 +43,9 @@ def model_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.split_counts(loaded_models(spark, data_dir))
 
 
-def model_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store without saves older than each ticker's newest complete set."""
-    return models.compact_store(store(spark, data_dir)).select(
+def model_store_compact(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """The store without saves older than each ticker's newest complete set, written as a new snapshot."""
+    return snapshots.written(models.compact_store(store(spark, data_dir)), "model-store", store_root).select(
         "symbol", "horizon", "objective", "alpha", "saved_at", "trained_through")
 
 

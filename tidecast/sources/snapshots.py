@@ -1,10 +1,12 @@
 """Snapshot tables: each write is a new, complete directory; readers take the newest.
 
 A table root holds directories ``v=0000000001``, ``v=0000000002``, ...
-Spark's committer writes ``_SUCCESS`` last, so a reader that only takes
-directories carrying that marker sees a whole old or a whole new table,
-never a mix, and nothing is overwritten while it is being read.  Paths go
-through Hadoop's file system API, so roots may live on any shared store.
+Rows are first written to a folder of their own.  When they are complete, the
+writer claims the next free number by creating a file that must not exist yet,
+and renames its folder to that number.  So a write that is killed leaves the
+table as it was and blocks no later one, two writers at once get two versions,
+and a reader sees a whole old or a whole new table.  Paths go through Hadoop's
+file system API; the store must rename folders in one step.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "v="
+#: Folders of writes under way, and of the files that claim version numbers; Spark skips such names.
+ATTEMPT, CLAIMS = "_attempt-", "_claims"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -70,20 +75,57 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return snapshot_path(root, v[-1]) if v else None
 
 
+def _taken(spark: SparkSession, root: str) -> int:
+    """The highest number that a finished, unfinished or claimed version has; 0 if none."""
+    numbers = [0]
+    for folder, prefix in ((root, PREFIX), (f"{root.rstrip('/')}/{CLAIMS}", "")):
+        p, fs = _fs(spark, folder)
+        if fs.exists(p):
+            names = [s.getPath().getName() for s in fs.listStatus(p)]
+            numbers += [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    return max(numbers)
+
+
+def _claim(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether this writer is the first to ask for ``version``."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/{CLAIMS}/{version:010d}")
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError as e:
+        if "AlreadyExists" not in e.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
 def write_snapshot(df: DataFrame, root: str, version: int | None = None) -> str:
     """Write ``df`` as the next snapshot of ``root`` (or as ``version``); returns its path.
 
     Writing an existing version fails instead of mixing two writes.
     """
     spark = df.sparkSession
+    attempt = f"{root.rstrip('/')}/{ATTEMPT}{os.urandom(8).hex()}"
+    df.write.mode("errorifexists").parquet(attempt)
     if version is None:
-        known = versions(spark, root)
-        version = (known[-1] + 1) if known else 1
+        version = _taken(spark, root) + 1
+        while not _claim(spark, root, version):
+            version += 1
+    elif version in versions(spark, root) or not _claim(spark, root, version):
+        raise FileExistsError(f"version {version} of {root} exists")
     path = snapshot_path(root, version)
-    df.write.mode("errorifexists").parquet(path)
+    source, fs = _fs(spark, attempt)
+    if not fs.rename(source, _fs(spark, path)[0]):
+        raise OSError(f"cannot publish {attempt} as {path}")
     return path
 
 
+def written(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """``df`` written as the next snapshot of ``root``, or of a new folder, and read back."""
+    spark = df.sparkSession
+    path = write_snapshot(df, root or new_folder(spark, name))
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, root: str, schema, fallback=None) -> DataFrame:
     """The newest complete snapshot of ``root``; ``fallback`` (a DataFrame) or empty if none."""
     path = latest_path(spark, root)
