@@ -6,7 +6,9 @@ few thousand), so it is plain NumPy.  It follows Friedman (2001) with the
 histogram and best-leaf-first growth of Ke et al. (2017):
 
 * each feature is cut into at most ``max_bins`` quantile bins of the
-  training rows; a split sends ``x <= threshold`` left;
+  training rows; a split sends ``x <= threshold`` left; rows are sorted by
+  every feature once, and each leaf keeps its rows in those orders, so that
+  small leaves cost little;
 * the model starts from the label mean (squared error) or the label's
   ``alpha`` quantile (pinball loss);
 * each tree grows best leaf first up to ``num_leaves`` leaves of at least
@@ -49,142 +51,126 @@ def quantile(values: np.ndarray, q: float) -> float:
     return float(v[lo] + (v[hi] - v[lo]) * (pos - lo))
 
 
+class Binned:
+    """A training set's features in bins, with its rows sorted by each of them.
+
+    Every model fitted on the same rows shares it, whatever its label or objective.
+    """
+
+    def __init__(self, X: np.ndarray, max_bins: int = 255):
+        X = np.asarray(X, dtype=float)
+        self.edges = [_bin_edges(col, max_bins) for col in X.T]
+        self.bins = np.empty(X.shape[::-1], dtype=np.int32)
+        for j, edges in enumerate(self.edges):
+            self.bins[j] = np.searchsorted(edges, X[:, j], side="left")
+            self.bins[j, np.isnan(X[:, j])] = len(edges)
+        self.order = np.argsort(self.bins, axis=1, kind="stable")
+
+
 class _Leaf:
-    __slots__ = ("node", "rows", "grad_hist", "count_hist", "best")
+    """A leaf of a growing tree: its rows, the same sorted by each sampled feature, and its best split.
 
-    def __init__(self, node, rows, grad_hist, count_hist):
-        self.node = node
-        self.rows = rows
-        self.grad_hist = grad_hist
-        self.count_hist = count_hist
-        self.best = None
+    A leaf too small to be split has no sorted rows.
+    """
 
+    __slots__ = ("node", "rows", "order", "gain", "feature", "bin")
 
-def fit(X: np.ndarray, y: np.ndarray, objective: str = "regression", alpha: float | None = None,
+    def __init__(self, node, rows, order):
+        self.node, self.rows, self.order, self.gain = node, rows, order, None
+
+
+def fit(X: np.ndarray | Binned, y: np.ndarray, objective: str = "regression", alpha: float | None = None,
         n_estimators: int = 600, learning_rate: float = 0.03, num_leaves: int = 31,
         min_child_samples: int = 20, reg_lambda: float = 0.5, colsample_bytree: float = 0.9,
         max_bins: int = 255, seed: int = 42):
     """Fit one model; returns ``(init, nodes)``.
 
-    ``nodes`` is a list of ``(tree, node, feature, threshold, default_left,
-    left, right, value)`` tuples: internal nodes carry the split and a NULL
-    value, leaves a value and NULL split fields.  The prediction of a row is
-    ``init`` plus the value of the leaf it reaches in every tree.
+    ``X`` holds the features, or their :class:`Binned` form.  ``nodes`` is a
+    list of ``(tree, node, feature, threshold, default_left, left, right,
+    value)`` tuples: internal nodes carry the split and a NULL value, leaves a
+    value and NULL split fields.  The prediction of a row is ``init`` plus the
+    value of the leaf it reaches in every tree.
     """
-    X = np.asarray(X, dtype=float)
     y = np.asarray(y, dtype=float)
-    n, n_features = X.shape
+    n = len(y)
     pinball = objective == "quantile"
-    init = quantile(y, alpha) if pinball and len(y) else float(np.mean(y)) if len(y) else 0.0
+    init = quantile(y, alpha) if pinball and n else float(np.mean(y)) if n else 0.0
     if n == 0 or n_estimators <= 0:
         return init, []
 
-    edges = [_bin_edges(X[:, j], max_bins) for j in range(n_features)]
-    sizes = np.array([len(e) + 1 for e in edges])
-    width = int(sizes.max())
-    total = n_features * width
-    bins = np.empty((n, n_features), dtype=np.int64)
-    for j in range(n_features):
-        col = X[:, j]
-        b = np.searchsorted(edges[j], col, side="left")
-        b[np.isnan(col)] = len(edges[j])
-        bins[:, j] = j * width + b
-    # A split after bin b of feature j sends bins <= b left; the last bin of a
-    # feature (and the padding after it) cannot split.
-    splittable = np.arange(width)[None, :] < (sizes - 1)[:, None]
-
+    data = X if isinstance(X, Binned) else Binned(X, max_bins)
+    n_features = len(data.edges)
     rng = np.random.default_rng(seed)
     n_sampled = max(1, int(n_features * colsample_bytree + 0.5))
+    least = min_child_samples
+    weights = 1 / np.maximum(np.arange(n + 1) + reg_lambda, 1e-300)
     pred = np.full(n, init)
     nodes = []
 
-    def histograms(rows, grad):
-        flat = bins[rows].ravel()
-        gh = np.bincount(flat, weights=np.repeat(grad[rows], n_features), minlength=total)
-        ch = np.bincount(flat, minlength=total).astype(float)
-        return gh, ch
-
-    def best_splits(leaves, allowed):
-        """Best split of each leaf, evaluated together: ``(gain, bin)`` or None."""
-        out = [None] * len(leaves)
-        live = [i for i, lf in enumerate(leaves) if len(lf.rows) >= 2 * min_child_samples]
-        if not live:
-            return out
-        k = len(live)
-        gh = np.stack([leaves[i].grad_hist for i in live]).reshape(k, n_features, width)
-        ch = np.stack([leaves[i].count_hist for i in live]).reshape(k, n_features, width)
-        gl = np.cumsum(gh, axis=2)
-        nl = np.cumsum(ch, axis=2)
-        g_tot = gl[:, :1, -1:]
-        m = np.array([len(leaves[i].rows) for i in live], dtype=float)[:, None, None]
-        gr, nr = g_tot - gl, m - nl
-        ok = allowed & (nl >= min_child_samples) & (nr >= min_child_samples)
-        gain = np.where(ok, gl * gl / (nl + reg_lambda) + gr * gr / (nr + reg_lambda), -np.inf)
-        flat = gain.reshape(k, -1)
-        best_bins = flat.argmax(axis=1)
-        parent = (g_tot[:, 0, 0] ** 2) / (m[:, 0, 0] + reg_lambda)
-        for j, i in enumerate(live):
-            b = int(best_bins[j])
-            g = flat[j, b] - parent[j]
-            if np.isfinite(flat[j, b]) and g > 1e-15:
-                out[i] = (float(g), b)
-        return out
+    def find_split(leaf, grad, bins, starts):
+        """Set the leaf's best split, if one leaves enough rows on both sides and gains."""
+        if leaf.order is None:
+            return
+        m = len(leaf.rows)
+        # Column k: the split after the first ``least + k`` rows in the feature's order.
+        sums = grad.take(leaf.order).cumsum(axis=1)
+        total = sums[0, -1]
+        left = sums[:, least - 1:m - least]
+        near = bins.take(leaf.order[:, least - 1:m - least + 1] + starts)
+        right = total - left
+        left = left * left
+        left *= weights[least:m - least + 1]
+        right *= right
+        right *= weights[least:m - least + 1][::-1]
+        gain = left + right
+        gain[near[:, 1:] == near[:, :-1]] = -np.inf
+        best = int(gain.argmax())
+        row, k = divmod(best, gain.shape[1])
+        gained = gain[row, k] - total * total * weights[m]
+        if gained > 1e-15:
+            leaf.gain, leaf.feature, leaf.bin = float(gained), row, int(near[row, k])
 
     for t in range(n_estimators):
         residual = y - pred
-        if pinball:
-            grad = np.where(residual > 0, -alpha, 1.0 - alpha)
-        else:
-            grad = -residual
-        chosen = rng.choice(n_features, size=n_sampled, replace=False)
-        allowed = splittable & np.isin(np.arange(n_features), chosen)[:, None]
-        root_rows = np.arange(n)
-        root = _Leaf(0, root_rows, *histograms(root_rows, grad))
-        root.best = best_splits([root], allowed)[0]
-        heap, leaves, splits = [], [], {}
-        next_id = 1
-        if root.best:
-            heapq.heappush(heap, (-root.best[0], 0, root))
-        else:
-            leaves.append(root)
-        n_leaves = 1
-        while heap and n_leaves < num_leaves:
-            _, _, leaf = heapq.heappop(heap)
-            b = leaf.best[1]
-            j = b // width
-            go_left = bins[leaf.rows, j] <= b
-            left_rows, right_rows = leaf.rows[go_left], leaf.rows[~go_left]
-            small_rows = left_rows if len(left_rows) <= len(right_rows) else right_rows
-            sg, sc = histograms(small_rows, grad)
-            og, oc = leaf.grad_hist - sg, leaf.count_hist - sc
-            if small_rows is left_rows:
-                left = _Leaf(next_id, left_rows, sg, sc)
-                right = _Leaf(next_id + 1, right_rows, og, oc)
+        grad = np.where(residual > 0, -alpha, 1.0 - alpha) if pinball else -residual
+        chosen = np.sort(rng.choice(n_features, size=n_sampled, replace=False))
+        bins = data.bins[chosen]
+        starts = np.arange(n_sampled)[:, None] * n
+        root = _Leaf(0, np.arange(n), data.order[chosen] if n >= 2 * least else None)
+        find_split(root, grad, bins, starts)
+        open_leaves, leaves = [], []
+        size, next_id = 1, 1
+
+        def place(leaf):
+            if leaf.gain is None:
+                leaves.append(leaf)
             else:
-                left = _Leaf(next_id, left_rows, og, oc)
-                right = _Leaf(next_id + 1, right_rows, sg, sc)
-            local = b - j * width
-            splits[leaf.node] = (j, float(edges[j][local]), len(left_rows) >= len(right_rows),
-                                 next_id, next_id + 1)
+                heapq.heappush(open_leaves, (-leaf.gain, leaf.node, leaf))
+
+        place(root)
+        while open_leaves and size < num_leaves:
+            leaf = heapq.heappop(open_leaves)[2]
+            goes_left = (bins[leaf.feature] <= leaf.bin).take(leaf.order.ravel())
+            cut = int(np.count_nonzero(goes_left[:len(leaf.rows)]))
+            by_feature = leaf.order[leaf.feature]
+            left, right = (
+                _Leaf(next_id + k, rows, leaf.order.ravel().compress(goes_left == (k == 0)).reshape(n_sampled, -1)
+                      if len(rows) >= 2 * least else None)
+                for k, rows in enumerate((by_feature[:cut], by_feature[cut:])))
+            j = int(chosen[leaf.feature])
+            nodes.append((t, leaf.node, j, float(data.edges[j][leaf.bin]),
+                          len(left.rows) >= len(right.rows), next_id, next_id + 1, None))
             next_id += 2
-            n_leaves += 1
-            left.best, right.best = best_splits([left, right], allowed)
+            size += 1
             for child in (left, right):
-                if child.best:
-                    heapq.heappush(heap, (-child.best[0], child.node, child))
-                else:
-                    leaves.append(child)
-        leaves.extend(item[2] for item in heap)
-        for node, (j, thr, dl, lft, rgt) in splits.items():
-            nodes.append((t, node, j, thr, dl, lft, rgt, None))
-        for leaf in leaves:
-            r = residual[leaf.rows]
-            if pinball:
-                value = quantile(r, alpha)
-            else:
-                value = float(r.sum() / (len(r) + reg_lambda))
+                find_split(child, grad, bins, starts)
+                place(child)
+        for leaf in leaves + [item[2] for item in open_leaves]:
+            rows = leaf.rows
+            r = residual[rows]
+            value = quantile(r, alpha) if pinball else float(r.sum() / (len(r) + reg_lambda))
             value *= learning_rate
-            pred[leaf.rows] += value
+            pred[rows] += value
             nodes.append((t, leaf.node, None, None, None, None, None, value))
     nodes.sort(key=lambda r: (r[0], r[1]))
     return init, nodes
