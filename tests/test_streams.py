@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
+
 from tests.compare import sorted_rows
 from tidecast import schemas
 from tidecast.plans import features as fjobs
 from tidecast.plans import inputs, log, streams
 from tidecast.sources import tables
-from tidecast.streaming import tables as bucketed
+from tidecast.streaming import tables as versioned
 
 
 def rows(df):
@@ -32,10 +34,34 @@ def test_bar_stream_matches_batch_across_batches_and_restart(spark, odd_dir, scr
             if f.endswith(".parquet"):
                 os.link(os.path.join(piece, f), os.path.join(feed, f"p{i}-{f}"))
         streams.stream_bars(spark, feed, bars, ckpt, max_files=1)
-    got = bucketed.read(spark, bars, schemas.CLEAN_BARS)
+    got = versioned.read(spark, bars, schemas.CLEAN_BARS)
     assert rows(got) == rows(inputs.bar_ingest(spark, odd_dir))
     streams.stream_bars(spark, feed, bars, ckpt, max_files=1)
-    assert rows(bucketed.read(spark, bars, schemas.CLEAN_BARS)) == rows(got)
+    assert rows(versioned.read(spark, bars, schemas.CLEAN_BARS)) == rows(got)
+
+
+def test_feature_stream_resumes_after_a_crash_between_batches(spark, odd_dir, scratch):
+    pieces = split_feed(spark, odd_dir, "bar_feed", os.path.join(scratch, "pieces"), 3)
+    feed, bars, features, ckpt = (os.path.join(scratch, n) for n in ("feed", "bars", "features", "ckpt"))
+    os.makedirs(feed)
+    for i, piece in enumerate(pieces):
+        for k, f in enumerate(f for f in os.listdir(piece) if f.endswith(".parquet")):
+            os.link(os.path.join(piece, f), os.path.join(feed, f"p{i}-{k}.parquet"))
+    calls = []
+
+    def after(bars_path, batch):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("made-up crash after the bars were stored")
+        streams.refresh_features(spark, odd_dir, bars_path, features, batch)
+
+    with pytest.raises(Exception, match="made-up crash"):
+        streams.stream_bars(spark, feed, bars, ckpt, max_files=1, on_batch=after)
+    streams.stream_bars(spark, feed, bars, ckpt, max_files=1, on_batch=after)
+    assert len(calls) > 3
+    assert rows(versioned.read(spark, bars, schemas.CLEAN_BARS)) == rows(inputs.bar_ingest(spark, odd_dir))
+    got = versioned.read(spark, features, schemas.FEATURE_MATRIX)
+    assert rows(got) == rows(fjobs.feature_matrix(spark, odd_dir))
 
 
 def test_event_stream_matches_batch(spark, odd_dir, scratch):
@@ -44,7 +70,7 @@ def test_event_stream_matches_batch(spark, odd_dir, scratch):
     out, ckpt = os.path.join(scratch, "events"), os.path.join(scratch, "ckpt")
     for p in split:
         streams.stream_event_dates(spark, p, out, ckpt + os.path.basename(p))
-    got = bucketed.read(spark, out, streams.EVENT_DATES)
+    got = versioned.read(spark, out, streams.EVENT_DATES)
     assert rows(got) == rows(inputs.earnings_ingest(spark, odd_dir))
 
 

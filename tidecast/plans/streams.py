@@ -20,7 +20,7 @@ from tidecast.operators import ingest, models, scoring
 from tidecast.plans import features as fjobs
 from tidecast.schemas import FORECAST_LOG
 from tidecast.sources import snapshots, tables
-from tidecast.streaming import tables as bucketed
+from tidecast.streaming import tables as versioned
 
 EVENT_DATES = schemas._fields(("symbol", schemas.StringType()),
                               ("event_date", schemas.DateType()))
@@ -59,10 +59,13 @@ def stream_bars(spark: SparkSession, feed_path: str, bars_path: str, checkpoint:
     batch's raw rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tidy = ingest.tidy_bars(batch)
-        bucketed.upsert_buckets(tidy, bars_path, schemas.CLEAN_BARS, merge_bars)
-        if on_batch is not None:
-            on_batch(bars_path, tidy)
+        tidy = ingest.tidy_bars(batch).persist()
+        try:
+            versioned.upsert(tidy, bars_path, schemas.CLEAN_BARS, merge_bars)
+            if on_batch is not None:
+                on_batch(bars_path, tidy)
+        finally:
+            tidy.unpersist()
 
     _run(_stream(spark, feed_path, schemas.BAR_FEED, max_files), handle, checkpoint)
 
@@ -84,7 +87,7 @@ def stream_event_dates(spark: SparkSession, calendar_path: str, events_path: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tidy = batch.withColumn("symbol", F.upper(F.trim("symbol")))
-        bucketed.upsert_buckets(tidy, events_path, EVENT_DATES, merge)
+        versioned.upsert(tidy, events_path, EVENT_DATES, merge)
 
     _run(_stream(spark, calendar_path, schemas.EARNINGS_CALENDAR, max_files), handle, checkpoint)
 
@@ -98,7 +101,7 @@ def bar_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = _folders(spark, "bar-stream", out_dir)
     stream_bars(spark, tables.table_path(data_dir, "bar_feed"), f"{root}/bars",
                 f"{root}/checkpoint")
-    return bucketed.read(spark, f"{root}/bars", schemas.CLEAN_BARS)
+    return versioned.read(spark, f"{root}/bars", schemas.CLEAN_BARS)
 
 
 def earnings_stream_ingest(spark: SparkSession, data_dir: str,
@@ -107,27 +110,24 @@ def earnings_stream_ingest(spark: SparkSession, data_dir: str,
     root = _folders(spark, "event-stream", out_dir)
     stream_event_dates(spark, tables.table_path(data_dir, "earnings_calendar"),
                        f"{root}/events", f"{root}/checkpoint")
-    return bucketed.read(spark, f"{root}/events", EVENT_DATES)
+    return versioned.read(spark, f"{root}/events", EVENT_DATES)
 
 
 def refresh_features(spark: SparkSession, data_dir: str, bars_path: str, features_path: str,
                      batch: DataFrame) -> None:
-    """Recompute the features of the buckets a batch touched, from their whole history.
+    """Recompute the features of the symbols a batch touched, from their whole history.
 
     Only symbols with new or revised bars can change; their rows are
     rebuilt whole, because forward filling and targets reach back and
     forward without a fixed bound.
     """
-    hit = bucketed.touched_buckets(batch)
-    bars = (spark.read.parquet(bars_path).where(F.col("bucket").isin(hit))
-            .select(*schemas.CLEAN_BARS.fieldNames()))
+    bars = versioned.read(spark, bars_path, schemas.CLEAN_BARS, batch)
     _, ctx, events = fjobs.inputs(spark, data_dir)
 
     def merge(stored: DataFrame, _batch: DataFrame) -> DataFrame:
         return feat.feature_matrix(bars, ctx, events)
 
-    bucketed.upsert_buckets(batch.select("symbol").distinct(), features_path,
-                            schemas.FEATURE_MATRIX, merge)
+    versioned.upsert(batch.select("symbol").distinct(), features_path, schemas.FEATURE_MATRIX, merge)
 
 
 def feature_refresh_incremental(spark: SparkSession, data_dir: str,
@@ -140,16 +140,13 @@ def feature_refresh_incremental(spark: SparkSession, data_dir: str,
 
     stream_bars(spark, tables.table_path(data_dir, "bar_feed"), f"{root}/bars",
                 f"{root}/checkpoint", on_batch=after)
-    return bucketed.read(spark, f"{root}/features", schemas.FEATURE_MATRIX)
+    return versioned.read(spark, f"{root}/features", schemas.FEATURE_MATRIX)
 
 
 def forecast_touched(spark: SparkSession, data_dir: str, bars_path: str, log_root: str,
                      batch: DataFrame, generated_at=DEFAULT_GENERATED_AT) -> None:
     """Re-forecast the symbols of a batch with their saved models and merge into the log."""
-    symbols = batch.select("symbol").distinct()
-    bars = (spark.read.parquet(bars_path).where(F.col("bucket").isin(
-        bucketed.touched_buckets(batch))).select(*schemas.CLEAN_BARS.fieldNames())
-        .join(symbols, "symbol", "left_semi"))
+    bars = versioned.read(spark, bars_path, schemas.CLEAN_BARS, batch)
     _, ctx, events = fjobs.inputs(spark, data_dir)
     latest = feat.latest_rows(feat.feature_matrix(bars, ctx, events))
     loaded = models.load(tables.model_store(spark, data_dir))

@@ -1,66 +1,46 @@
-"""Bucketed tables that a stream upserts into, one bucket of symbols at a time.
+"""Tables that a stream upserts into, one version for each micro-batch.
 
-A table is a Parquet directory partitioned by ``bucket``, a hash of the
-symbol.  A micro-batch rewrites only the buckets its symbols fall in:
-it reads those buckets, merges the batch in, cuts the lineage with a
-reliable checkpoint (in the session's checkpoint directory), and
-overwrites just those partitions.  The merge of every table here is
-idempotent, so a micro-batch replayed after a failure changes nothing.
+A micro-batch writes all rows of the symbols it touches, and of no others, as a
+new version; a symbol's rows are those of the newest version that holds it.  A
+version appears whole or not at all, and none is ever changed.  So a crash
+loses nothing, readers need not wait, and since every merge here gives the same
+rows when it is repeated, a micro-batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from tidecast.sources import snapshots
 
-BUCKETS = 64
+#: The partition column that numbers the versions.
+VERSION = snapshots.PREFIX.rstrip("=")
 
 
-def bucket_of(c="symbol", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether the table holds at least one written bucket."""
-    p, fs = snapshots._fs(spark, path)
-    if not fs.exists(p):
-        return False
-    return any(s.isDirectory() and s.getPath().getName().startswith("bucket=")
-               for s in fs.listStatus(p))
-
-
-def read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The whole table without its bucket column; empty if it does not exist yet."""
-    if not exists(spark, path):
+def read(spark: SparkSession, path: str, schema, symbols: DataFrame | None = None) -> DataFrame:
+    """The table's current rows, of all symbols or of those in ``symbols``; empty if it does not exist yet."""
+    found = [snapshots.snapshot_path(path, v) for v in snapshots.versions(spark, path)]
+    if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
-
-
-def touched_buckets(batch: DataFrame, buckets: int = BUCKETS) -> list[int]:
-    """Bucket numbers of the symbols in a batch; at most ``buckets`` small integers."""
-    return [r[0] for r in batch.select(bucket_of("symbol", buckets)).distinct().collect()]
+    rows = (spark.read.schema(StructType([*schema.fields]).add(VERSION, LongType()))
+            .option("basePath", path).parquet(*found))
+    if symbols is not None:
+        rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    if len(found) > 1:
+        newest = rows.groupBy("symbol").agg(F.max(VERSION).alias(VERSION))
+        rows = rows.join(newest, ["symbol", VERSION], "left_semi")
+    return rows.select(*schema.fieldNames())
 
 
-def upsert_buckets(batch: DataFrame, path: str, schema, merge, buckets: int = BUCKETS) -> None:
-    """Merge ``batch`` into the table at ``path``, rewriting only the touched buckets.
+def upsert(batch: DataFrame, path: str, schema, merge) -> None:
+    """Merge ``batch`` into the table at ``path``, rewriting only the symbols it touches.
 
-    ``merge(stored, batch)`` returns the new rows of the touched symbols'
-    buckets; ``stored`` holds the current rows of those buckets.
+    ``merge(stored, batch)`` returns all new rows of those symbols; ``stored``
+    holds their current rows.
     """
-    spark = batch.sparkSession
-    hit = touched_buckets(batch, buckets)
-    if not hit:
+    if batch.isEmpty():
         return
-    stored = read(spark, path, schema)
-    if exists(spark, path):
-        stored = (spark.read.parquet(path).where(F.col("bucket").isin(hit))
-                  .select(*schema.fieldNames()))
-    snapshots.work_dir(spark)
-    merged = (merge(stored, batch).select(*schema.fieldNames())
-              .withColumn("bucket", bucket_of("symbol", buckets))
-              .where(F.col("bucket").isin(hit))
-              .checkpoint(eager=True))
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    stored = read(batch.sparkSession, path, schema, batch)
+    snapshots.write_snapshot(merge(stored, batch).select(*schema.fieldNames()), path)
