@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidecast.config import FEATURES
 from tidecast.functions.columns import add_weekdays, rolling, series_window
 from tidecast.operators import features as feat
-from tidecast.operators import folds, ingest, models, quality
+from tidecast.operators import folds, ingest, models, profiles, quality
 from tidecast.operators import forecast_log as fl
 from tidecast.plans import runs
 from tidecast.schemas import BAR_FEED, FORECAST_LOG, LOG_COLUMNS
@@ -194,3 +195,33 @@ def test_csv_round_trip(spark, scratch):
 
 def test_end_value_matches_column():
     assert runs.end_date_value(D(2025, 11, 9)) == D(2025, 11, 8)
+
+
+def test_direction_alerts(spark):
+    # (quantiles, actual return) -> (chance of a rise, alert, correct)
+    nan = float("nan")
+    cases = [((-0.01, 0.01, 0.03), 0.5, (0.7, None, None)), ((0.03, 0.02, 0.01), 0.5, (0.9, "up", True)),
+             ((-0.03, -0.02, -0.01), 0.5, (0.1, "down", False)), ((-0.1, 0.0, 0.1), None, (0.5, None, None)),
+             ((-0.03, -0.01, 0.01), 0.0, (0.3, None, None)), ((0.01, 0.02, 0.03), None, (0.9, "up", None)),
+             ((nan, 0.02, 0.03), 1.0, (None, None, None)), ((0.0, 0.0, 0.0), 1.0, (0.5, None, None))]
+    rows = [{"symbol": "A", "as_of_close_date": D(2025, 1, 1) + dt.timedelta(days=i), "actual_ret_t1": actual,
+             **dict(zip(("q_ret_t1_p10", "q_ret_t1_p50", "q_ret_t1_p90"), q))} for i, (q, actual, _) in enumerate(cases)]
+    full = [tuple(r.get(c) for c in LOG_COLUMNS) for r in rows]
+    got = (fl.direction_alerts(spark.createDataFrame(full, FORECAST_LOG)).where("horizon = 't1'")
+           .orderBy("as_of_close_date").collect())
+    for r, (_, _, (up, alert, correct)) in zip(got, cases, strict=True):
+        assert r.up_prob == (None if up is None else pytest.approx(up))
+        assert (r.alert, r.correct) == (alert, correct)
+
+
+def test_feature_drift_distance(spark):
+    values = [1.0, 2.0, 3.0, 4.0, 3.0, 4.0, 5.0]
+    names = ", ".join(f"{f} double" for f in FEATURES)
+    rows = [("A", D(2025, 1, 1) + dt.timedelta(days=i), *[None if k == 1 and i > 3 else v for k in range(len(FEATURES))],
+             0.0, 0.0) for i, v in enumerate(values)]
+    features = spark.createDataFrame(rows, f"symbol string, date date, {names}, t1 double, t5 double")
+    trained = spark.createDataFrame([("A", D(2025, 1, 4)), ("B", D(2025, 1, 4))], "symbol string, trained_through date")
+    got = {r.feature: r for r in profiles.feature_drift(features, trained).collect()}
+    assert len(got) == len(FEATURES)
+    assert (got[FEATURES[0]].n_train, got[FEATURES[0]].n_recent, got[FEATURES[0]].distance) == (4, 3, 0.5)
+    assert (got[FEATURES[1]].n_train, got[FEATURES[1]].n_recent, got[FEATURES[1]].distance) == (4, 0, None)

@@ -143,6 +143,31 @@ def realised_accuracy(filled: DataFrame) -> DataFrame:
     return pooled_metrics(rows)
 
 
+def direction_alerts(filled: DataFrame) -> DataFrame:
+    """Per record and horizon: the chance of a rise, an alert if the whole band agrees, and whether it was right.
+
+    The quantiles are put in order first.  The chance of a return at or below
+    zero is read off the straight lines that join them, and is that of the
+    nearest quantile outside the band.  A missing or NaN quantile gives no
+    chance and no alert.
+    """
+    low, mid, high = (F.lit(q) for q in QUANTILES)
+    horizons = F.explode(F.array(*[F.struct(
+        F.lit(h).alias("horizon"), F.col(f"actual_ret_{h}").alias("actual"),
+        F.array_sort(F.array(*[F.nanvl(F.col(f"q_ret_{h}_{QUANTILE_SUFFIX[q]}"), F.lit(None).cast("double"))
+                               for q in QUANTILES])).alias("band")) for h, _ in HORIZONS]))
+    rows = filled.select(*LOG_KEY, horizons.alias("r")).select(
+        *LOG_KEY, "r.horizon", "r.actual", *[F.when(F.col("r.band")[2].isNotNull(), F.col("r.band")[i]).alias(c)
+                                             for i, c in enumerate("abc")])
+    a, b, c = F.col("a"), F.col("b"), F.col("c")
+    below = (F.when(a > 0, low).when(c < 0, high).when(b == 0, mid)
+             .when(b > 0, low + (mid - low) * F.try_divide(-a, b - a))
+             .when(b < 0, mid + (high - mid) * F.try_divide(-b, c - b)))
+    alert = F.when(a > 0, "up").when(c < 0, "down")
+    right = F.when(alert == "up", F.col("actual") > 0).when(alert == "down", F.col("actual") < 0)
+    return rows.select(*LOG_KEY, "horizon", (1 - below).alias("up_prob"), alert.alias("alert"), right.alias("correct"))
+
+
 def current(compacted: DataFrame) -> DataFrame:
     """Each symbol's newest forecast record, with the columns readers need."""
     lo, hi = QUANTILE_SUFFIX[min(QUANTILES)], QUANTILE_SUFFIX[max(QUANTILES)]

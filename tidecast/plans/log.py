@@ -57,6 +57,16 @@ def backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
                                clean_bars(tables.bar_feed(spark, data_dir)))
 
 
+def direction_alerts(spark: SparkSession, data_dir: str, alerts_root: str | None = None) -> DataFrame:
+    """Each logged forecast's chance of a rise, with an alert when its whole band lies on one side of zero.
+
+    The rows with an alert are also written as a table of their own.
+    """
+    judged = fl.direction_alerts(backfilled(spark, data_dir))
+    snapshots.written(judged.where("alert IS NOT NULL"), "direction-alerts", alerts_root)
+    return judged
+
+
 def actuals_backfill(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
     """Actual closes and returns of logged forecasts, from the clean bars.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.config import DEFAULT_KNOWN_AT, DEFAULT_LOOKAHEAD_END, FEATURES, HORIZONS
 from tidecast.operators import features as feat
-from tidecast.operators import models, scoring
+from tidecast.operators import models, profiles, scoring
 from tidecast.operators.ingest import clean_bars
 from tidecast.plans import features as fjobs
 from tidecast.plans.features import LATEST_FEATURE_ROW_SQL, TRAINING_WINDOW_SQL, FEATURE_MATRIX_SQL
@@ -49,6 +49,12 @@ def model_store_compact(spark: SparkSession, data_dir: str, store_root: str | No
         "symbol", "horizon", "objective", "alpha", "saved_at", "trained_through")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and feature, how far recent inputs moved from those its loaded models were trained on."""
+    trained = model_load(spark, data_dir).groupBy("symbol").agg(F.max("trained_through").alias("trained_through"))
+    return profiles.feature_drift(fjobs.features_of(spark, data_dir), trained)
+
+
 def zero_tree_models(spark: SparkSession, data_dir: str, years=3) -> DataFrame:
     """Baseline model set per ticker: label mean and label quantiles, no trees."""
     return models.zero_tree_models(fjobs.window_rows(spark, data_dir, years))
