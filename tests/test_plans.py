@@ -32,6 +32,11 @@ def test_scan_prunes_columns(spark, odd_dir):
     assert scans and all("open:" not in line and "volume:" not in line for line in scans)
 
 
+def test_scoring_reads_the_bars_once(spark, odd_dir):
+    text = plan_text(models.score_saved_models(spark, odd_dir))
+    assert len([line for line in text.split("\n") if "FileScan" in line and "bar_feed" in line]) == 1
+
+
 def test_symbols_do_not_affect_each_other(spark, odd_dir):
     bars, ctx, events = fjobs.inputs(spark, odd_dir)
     some = [r.symbol for r in bars.select("symbol").distinct().orderBy("symbol").limit(3).collect()]

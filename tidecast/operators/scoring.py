@@ -65,14 +65,14 @@ def _model_values(nodes: pd.DataFrame, X: np.ndarray) -> np.ndarray:
         nodes["value"].fillna(0.0).astype(float).to_numpy(), init, X)
 
 
-def _score_group(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+def _score_group(rows: pd.DataFrame, nodes: pd.DataFrame, carried=()) -> pd.DataFrame:
     if rows.empty or nodes.empty:
-        return pd.DataFrame({f.name: pd.Series(dtype=object) for f in SCORES.fields})
+        return pd.DataFrame({c: pd.Series(dtype=object) for c in (*SCORES.fieldNames(), *carried)})
     X = rows[list(FEATURES)].astype(float).to_numpy()
     out = []
     for horizon, per_h in nodes.groupby("horizon", sort=True):
         frame = {"symbol": rows["symbol"].to_numpy(), "date": rows["date"].to_numpy(),
-                 "horizon": horizon, "pred": np.nan}
+                 "horizon": horizon, "pred": np.nan, **{c: rows[c].to_numpy() for c in carried}}
         for c in QUANTILE_COLUMNS.values():
             frame[c] = np.nan
         frame = pd.DataFrame(frame)
@@ -87,18 +87,24 @@ def _score_group(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def score_rows(features: DataFrame, models: DataFrame) -> DataFrame:
+def score_rows(features: DataFrame, models: DataFrame, carried=()) -> DataFrame:
     """Model values for every feature row of every symbol that has models.
 
     ``features`` needs ``symbol``, ``date`` and the 25 features; ``models``
     the model-store columns.  Returns ``symbol, date, horizon, pred, q10,
-    q50, q90``: the point model's value and the quantile models' values.
+    q50, q90``: the point model's value and the quantile models' values, and
+    the ``carried`` columns of ``features``, which hold doubles.
     """
     ship_package(features.sparkSession)
-    rows = features.select("symbol", "date", *FEATURES)
+    rows = features.select("symbol", "date", *FEATURES, *carried)
+    schema = StructType([*SCORES.fields, *[StructField(c, DoubleType()) for c in carried]])
+
+    def score(features: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        return _score_group(features, nodes, carried)
+
     nodes = model_nodes(models)
     return (rows.groupBy("symbol").cogroup(nodes.groupBy("symbol"))
-            .applyInPandas(_score_group, SCORES))
+            .applyInPandas(score, schema))
 
 
 def forecast(latest: DataFrame, models: DataFrame) -> DataFrame:
@@ -106,9 +112,7 @@ def forecast(latest: DataFrame, models: DataFrame) -> DataFrame:
 
     Each price is ``last_close * exp(return)``; quantiles are not reordered.
     """
-    scores = score_rows(latest.withColumnRenamed("as_of_date", "date"), models)
-    lc = latest.select("symbol", F.col("as_of_date").alias("date"), "last_close")
-    s = scores.join(lc, ["symbol", "date"], "inner")
+    s = score_rows(latest.withColumnRenamed("as_of_date", "date"), models, ("last_close",))
 
     def price(c):
         return F.col("last_close") * F.exp(F.col(c))
