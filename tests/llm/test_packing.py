@@ -49,5 +49,19 @@ def test_plan_is_close_to_the_bound():
     assert sum(n for _, n in plan) <= 1.001 * bound + 1
 
 
+@pytest.mark.parametrize("spikes, least", [
+    ({510: 600, 257: 1200}, 600),  # 510 + 257 + 257 = 1024
+    ({500: 900, 300: 900, 224: 900}, 900),  # 500 + 300 + 224 = 1024
+    ({600: 500, 513: 300}, 800),  # no two of these fit together
+])
+def test_lengths_that_many_pieces_share(spikes, least):
+    need = np.zeros(1025, dtype=np.int64)
+    need[list(spikes)] = list(spikes.values())
+    plan = packing.plan_sequences(need)
+    assert (sum(c * n for c, n in plan) == need).all()
+    assert all((c * np.arange(1025)).sum() <= 1024 for c, _ in plan)
+    assert sum(n for _, n in plan) <= least + 1
+
+
 def test_empty_table(docs, folder):
     assert packing.place(packing.tokenize(docs([(1, "a")]).limit(0), f"{folder}/byte_bpe_50k.tiktoken")).count() == 0

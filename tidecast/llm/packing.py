@@ -2,10 +2,11 @@
 
 The lengths of all pieces form a histogram with at most ``capacity`` entries,
 however many documents there are.  Which lengths share a sequence is a
-configuration linear program over that histogram: multiplicative weights set a
-price for each length, a knapsack over the prices finds the most valuable
-sequence, and lengths that fall behind their count grow dearer.  The fractional
-plan is then rounded down, and what is left over is packed largest first.
+configuration linear program over that histogram, solved by column generation:
+the program's dual values price each length, a knapsack over the prices finds
+the most valuable sequence, and that sequence enters the plan until none is
+worth more than it costs.  The fractional plan is then rounded down, and what
+is left over is packed largest first.
 
 The plan says how many sequences of each make-up there are.  Spark numbers the
 pieces of each length, without sorting a length in one place, and a piece's
@@ -98,27 +99,71 @@ def most_valuable(price: np.ndarray) -> np.ndarray:
     return counts
 
 
-def fractional_plan(need: np.ndarray) -> list[tuple[np.ndarray, float]]:
-    """Sequences ``(counts, how many)`` that together cover ``need`` pieces of each length.
+def first_plan(need: np.ndarray) -> list[tuple[np.ndarray, float]]:
+    """Sequences ``(counts, how many)`` that together hold ``need`` pieces of each length, one for each length.
 
     A length is worth its share of a sequence, and a little more the longer it
     is and the less of its count is covered: long pieces are the hardest to
     place late.  Each round uses the best sequence until one of its lengths is
-    covered, so there are at most as many rounds as lengths.
+    covered; that length is in no later sequence.
     """
     share = np.arange(len(need)) / (len(need) - 1)
     weight, left, plan = np.ones(len(need)), need.astype(float), []
     while (left > 0).any():
         counts = most_valuable(np.where(left > 0, share * (1 + 0.3 * share * weight), 0.0))
-        used = counts > 0
-        times = (left[used] / counts[used]).min()
+        used = np.flatnonzero(counts)
+        lasts = left[used] / counts[used]
+        times = lasts.min()
         plan.append((counts, times))
-        left -= counts * times
-        left[left < 1e-6] = 0
+        left = np.maximum(left - counts * times, 0)
+        left[used[lasts.argmin()]] = 0
         weight[used] *= np.exp(-counts[used] * times / need[used])
     return plan
 
 
+def fractional_plan(need: np.ndarray, gap: float = 1e-4) -> list[tuple[np.ndarray, float]]:
+    """Sequences ``(counts, how many)`` that together hold ``need`` pieces of each length.
+
+    Their number is at most ``1 + gap`` times the least possible.  This is the
+    simplex method, begun with :func:`first_plan`; the most valuable sequence at
+    the current prices enters, and also bounds the least possible number.
+    """
+    sizes = np.flatnonzero(need)
+    if not sizes.size:
+        return []
+    # Slightly uneven counts keep two lengths from running out at once, where the method could go in circles.
+    uneven = need.astype(float)
+    uneven[sizes] += np.random.default_rng(0).uniform(0.001, 0.01, len(sizes))
+    plan = first_plan(uneven)
+    columns, times = np.array([counts[sizes] for counts, _ in plan], dtype=float).T, np.array([t for _, t in plan])
+    inverse, least, steps = np.linalg.inv(columns), need @ np.arange(len(need)) / (len(need) - 1), 0
+    while times.sum() > (1 + gap) * least:
+        price = np.zeros(len(need))
+        price[sizes] = np.maximum(inverse.sum(axis=0), 0)
+        counts = most_valuable(price)
+        value = counts @ price
+        least = max(least, uneven[sizes] @ inverse.sum(axis=0) / value)
+        if value <= 1 + 1e-9:
+            break
+        change = inverse @ counts[sizes]
+        lasts = np.divide(times, change, out=np.full(len(times), np.inf), where=change > 1e-9)
+        out = int(lasts.argmin())
+        columns[:, out] = counts[sizes]
+        row = inverse[out] / change[out]
+        inverse -= np.outer(change, row)
+        inverse[out] = row
+        steps += 1
+        if steps % 100 == 0:
+            inverse = np.linalg.inv(columns)
+        times = inverse @ uneven[sizes]
+    plan = []
+    for column, n in zip(columns.T, inverse @ need[sizes]):
+        counts = np.zeros(len(need), dtype=np.int64)
+        counts[sizes] = column
+        plan.append((counts, max(n, 0.0)))
+    return plan
+
+
 def largest_first(need: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """Whole sequences for exactly ``need``: the largest piece that fits goes in next."""
     left, plan = need.copy(), []
