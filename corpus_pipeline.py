@@ -32,10 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs)
-    first = found.groupBy("component_id").agg(F.min("id").alias("doc_id")).select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates.
+
+    Rows with equal ids and different texts are different documents; rows equal
+    in both are one.  A null id comes after all others.
+    """
+    (row,) = unused(docs, "row")
+    docs_by_row = docs.withColumn(row, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                                F.xxhash64("text").alias("text")))
+    first = simhash.near_duplicates(docs_by_row, id_col=row).select(F.col("component_id").alias(row)).distinct()
+    return docs_by_row.dropDuplicates([row]).join(first, row, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,17 +67,20 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None =
     return sizes.select("source", (F.col("weight") * per_weight / F.col("chars")).alias("rate"))
 
 
-def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source: str = "source", seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source: str = "source", seed: int = 0,
+        text: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as drawn for its source's rate, in random order."""
     rate, key, whole, copy = unused(docs, "rate", "key", "whole", "copy")
     rates = durable(rates.select(F.col("source").alias(key), F.col("rate").alias(rate)))
     if rates.count() <= MOST_BROADCAST:
         rates = F.broadcast(rates)
+    # Documents without an id, or with the same one, are told apart by their texts.
+    document = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`"))
     # 53 bits of the hash: as many as a double between 0 and 1 holds.
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`")), 11) + 0.5) / math.pow(2, 53)
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document), 11) + 0.5) / math.pow(2, 53)
     n = F.col(whole) + poisson_count(u, F.col(rate) - F.col(whole))
     return (docs.join(rates, F.col(f"`{source}`").eqNullSafe(F.col(key)))
             .withColumn(whole, F.ceil(F.greatest(F.col(rate) - MOST_DRAWN, F.lit(0.0))).cast("int"))
             .select(*[F.col(f"`{c}`") for c in docs.columns], F.posexplode(F.array_repeat(F.lit(0), n)).alias(copy, whole))
-            .withColumn(key, F.xxhash64(F.lit(seed), F.lit("order"), F.col(f"`{id_col}`"), F.col(copy)))
+            .withColumn(key, F.xxhash64(F.lit(seed), F.lit("order"), document, F.col(copy)))
             .repartition(key).sortWithinPartitions(key).drop(key, copy, whole))
