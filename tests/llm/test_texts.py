@@ -114,6 +114,17 @@ def test_main_text(spark):
     assert sorted(map(tuple, found)) == [(1, f"Headline {plain} {plain}"), (2, ""), (3, ""), (3, "")]
 
 
+@pytest.mark.parametrize("header", [
+    "<header><button class=menu>Menu</header>", "<button class=menu hidden><span>Menu</span>",
+    "<header><button>Menu<button>Search</button></header>", "<header><button><div>Menu</div></button></header>",
+    "<button>Menu<table><tr><td></button></table>"])
+def test_main_text_after_a_button(header):
+    story = "A long sentence of the story, with several words and a stop. " * 6
+    page = f"<body>{header}<article><h1>Head</h1><p>{story}<button>Share</button></p><p>{story}</p></article></body>"
+    plain = story.strip()
+    assert html_text.main_texts([page], html_text.train()) == [f"Head {plain} {plain}"]
+
+
 def test_vectors_against_all_pairs(spark):
     import numpy as np
     rng = np.random.default_rng(4)

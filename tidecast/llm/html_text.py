@@ -36,7 +36,7 @@ from tidecast.operators import boosting
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text to read.
-SILENT = frozenset("script style template noscript svg math iframe object canvas audio video select textarea button title".split())
+SILENT = frozenset("script style template noscript svg math iframe object canvas audio video select textarea title".split())
 #: Elements that stand inside a line and don't part words.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -44,8 +44,9 @@ PROSE = frozenset("p h1 h2 h3 h4 blockquote pre td".split())
 LISTS = frozenset("li ul ol a".split())
 #: Elements that an equal or similar start tag ends, and where the search for them stops.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-        "th": {"td", "th"}, "option": {"option"}}
-SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
+        "th": {"td", "th"}, "option": {"option"}, "button": {"button"}}
+SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"},
+          "button": {"td", "th", "table"}}
 #: Words in tags, classes, ids and roles, by what they tell of an element.
 HINTS = {
     "main": "article main content post entry story body text page primary blog news single hentry prose".split(),
@@ -86,7 +87,11 @@ def _hints(names: str) -> tuple[int, ...]:
 
 
 class _Tree(HTMLParser):
-    """Builds the tree of a page's elements, without those that hold nothing to read."""
+    """Builds the tree of a page's elements, without those that hold nothing to read.
+
+    A button is left out with all it holds.  One without an end tag may hold the
+    rest of the page, so only its label is left out: the text outside of blocks.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -117,15 +122,17 @@ class _Tree(HTMLParser):
                 if node.tag not in INLINE and tag not in SCOPES:
                     break
                 node = node.parent
-        names = " ".join([tag, *(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))])
+        # What an open button is called says nothing about the blocks after it.
+        names = "" if tag == "button" else " ".join(
+            [tag, *(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))])
         node = Node(tag, _hints(names), self.at)
-        if any(k == "hidden" for k, _ in attrs):
+        if tag != "button" and any(k == "hidden" for k, _ in attrs):
             node.hints = tuple(n + (kind == "notice") for n, kind in zip(node.hints, KINDS))
         self.at.parts.append(node)
         self.at = node
 
     def handle_startendtag(self, tag, attrs):
-        if tag in VOID or tag in SILENT:
+        if tag in VOID or tag in SILENT or tag == "button":
             if not self.silent and tag in VOID:
                 self.at.parts.append(" ")
             return
@@ -138,12 +145,21 @@ class _Tree(HTMLParser):
             return
         node = self.at
         while node.parent and node.tag != tag:
+            if tag == "button" and node.tag in SCOPES[tag]:
+                return
             node = node.parent
         if node.parent:
             self.at = node.parent
+            if tag == "button":
+                self.at.parts.pop()
 
     def handle_data(self, data):
-        if not self.silent:
+        if self.silent:
+            return
+        block = self.at
+        while block.tag in INLINE:
+            block = block.parent
+        if block.tag != "button":
             self.at.parts.append(data)
 
 
