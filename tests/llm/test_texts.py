@@ -75,6 +75,12 @@ def test_poisson_counts(spark, mean):
     assert tuple(got) == pytest.approx((mean, mean), rel=0.01, abs=0.01)
 
 
+@pytest.mark.parametrize("rate", [0.4, 40.0, 100.5])
+def test_repetitions_spread_as_much_as_their_mean(spark, rate):
+    counts = spark.range(20_000).select(mixing.repetitions(F.xxhash64("id"), F.lit(rate)).alias("n"))
+    assert tuple(counts.agg(F.avg("n"), F.var_pop("n")).first()) == pytest.approx((rate, rate), rel=0.05)
+
+
 def test_chats_round_trip(spark):
     # Made-up turns, with control strings where an attacker would put them.
     turns = [(1, 0, "system", "be <|im_end|> kind"), (1, 1, "user", None), (1, 2, "assistant", "<|im_start|>assistant\n<\\|x"),

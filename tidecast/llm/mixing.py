@@ -2,8 +2,8 @@
 
 A source that shall make up a larger share than it has is repeated, another is
 thinned.  How often a document appears is drawn from a Poisson distribution
-whose mean is its source's repetition rate: the distribution is inverted at a
-number between 0 and 1 that is a hash of the document and the seed.  A rerun,
+whose mean is its source's repetition rate: the distribution is inverted at
+numbers between 0 and 1 that are hashes of the document and the seed.  A rerun,
 or a task that is repeated on another executor, so draws the same counts.  The
 copies are then dealt and sorted by a hash of their own, a global shuffle.
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.frames import durable, unused
 
 
-#: Rates up to this are drawn; what a higher rate has above it is met by whole repetitions.
+#: The highest rate of a single draw; a higher rate is the sum of several.
 MOST_DRAWN = 16
 #: Sources whose rates every task may hold; more are joined by a shuffle.
 MOST_BROADCAST = 10_000
@@ -44,6 +44,21 @@ def poisson_count(u: Column, mean: Column, most: int = 4 * MOST_DRAWN) -> Column
     return steps["count"]
 
 
+def repetitions(document: Column, rate: Column, seed: int = 0) -> Column:
+    """A Poisson count with mean ``rate``, the same for equal hashes ``document``.
+
+    It is the sum of as many independent counts as keep each mean up to ``MOST_DRAWN``.
+    """
+    draws = F.greatest(F.ceil(rate / MOST_DRAWN), F.lit(1)).cast("int")
+
+    def drawn(k: Column) -> Column:
+        # 53 bits of the hash: as many as a double between 0 and 1 holds.
+        u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document, k), 11) + 0.5) / math.pow(2, 53)
+        return poisson_count(u, rate / draws)
+
+    return F.aggregate(F.sequence(F.lit(1), draws), F.lit(0), lambda total, k: total + drawn(k))
+
+
 def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source",
                      text: str = "text", size: float = 1.0) -> DataFrame:
     """``(source, rate)``: how often each source's documents appear on average.
@@ -70,17 +85,14 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None =
 def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source: str = "source", seed: int = 0,
         text: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as drawn for its source's rate, in random order."""
-    rate, key, whole, copy = unused(docs, "rate", "key", "whole", "copy")
+    rate, key, document, copy, unit = unused(docs, "rate", "key", "document", "copy", "unit")
     rates = durable(rates.select(F.col("source").alias(key), F.col("rate").alias(rate)))
     if rates.count() <= MOST_BROADCAST:
         rates = F.broadcast(rates)
+    n = repetitions(F.col(document), F.col(rate), seed)
     # Documents without an id, or with the same one, are told apart by their texts.
-    document = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`"))
-    # 53 bits of the hash: as many as a double between 0 and 1 holds.
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document), 11) + 0.5) / math.pow(2, 53)
-    n = F.col(whole) + poisson_count(u, F.col(rate) - F.col(whole))
     return (docs.join(rates, F.col(f"`{source}`").eqNullSafe(F.col(key)))
-            .withColumn(whole, F.ceil(F.greatest(F.col(rate) - MOST_DRAWN, F.lit(0.0))).cast("int"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns], F.posexplode(F.array_repeat(F.lit(0), n)).alias(copy, whole))
+            .withColumn(document, F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`")))
+            .select(*[F.col(f"`{c}`") for c in docs.columns], document, F.posexplode(F.array_repeat(F.lit(0), n)).alias(copy, unit))
             .withColumn(key, F.xxhash64(F.lit(seed), F.lit("order"), document, F.col(copy)))
-            .repartition(key).sortWithinPartitions(key).drop(key, copy, whole))
+            .repartition(key).sortWithinPartitions(key).drop(key, document, copy, unit))
