@@ -18,6 +18,13 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as compressed Parquet to a new shared folder, and read back."""
+    path = snapshots.new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_workers(df: DataFrame) -> DataFrame:
     """``df``, after making sure that Python workers can import this package."""
     ship_package(df.sparkSession)

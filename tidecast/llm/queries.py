@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm import (
-    html_text, language_id, lattice, mixing, packing, quality_rules, simhash, toxicity, url_filter,
+    class_model, html_text, language_id, lattice, mixing, packing, quality_rules, ranking, simhash, toxicity, url_filter,
 )
 from tidecast.sources.tables import table_path
 
@@ -94,3 +94,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     found = html_text.extract(_table(spark, data_dir, "pages"), name="text")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = ranking.rank(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document; a seventh of the documents is held out from learning."""
+    found = class_model.score(_table(spark, data_dir, "documents"), _fold(7) != 2)
+    return found.withColumnRenamed("id", "doc_id")
