@@ -18,6 +18,7 @@ method asks, so their total length grows with the square of its turns.
 
 Defined results: null roles and texts are empty; turns with equal numbers follow
 each other by role, then text; repeated rows stay; a null turn number comes first;
+turns without a conversation's id form one conversation;
 other columns are ignored; an empty table gives an empty result.
 """
 
@@ -34,8 +35,8 @@ from pyspark.sql import functions as F
 from tidecast.llm.frames import with_workers
 
 START, END = "<|im_start|>", "<|im_end|>"
-EXAMPLES = "conv_id long, example int, text string, loss_start long, loss_end long"
-DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+EXAMPLES = "conv_id string, example int, text string, loss_start long, loss_end long"
+DIGESTS = ("conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
            "formatted_chars long")
 #: Characters of examples that a task hands on at once.
 BATCH_CHARS = 1 << 24
@@ -97,7 +98,8 @@ def examples(conversations: DataFrame, conv_id: str = "conv_id", turn: str = "tu
         F.col(f"`{conv_id}`").cast("long").alias("conv_id"), F.col(f"`{turn}`").alias("turn"),
         F.col(f"`{role}`").alias("role"), F.col(f"`{text}`").alias("text"))
     return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text").mapInPandas(expand, EXAMPLES))
+            .select(F.col("conv_id").cast("string"), "role", "text").mapInPandas(expand, EXAMPLES)
+            .withColumn("conv_id", F.col("conv_id").cast("long")))
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -118,15 +120,16 @@ def digests(conversations: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for r in batch.itertuples():
-                if r.conv_id != conv:
-                    if conv is not None:
+                if r.conv_id != conv or not last:
+                    if last:
                         rows.append(row())
                     conv, chars, loss_chars, loss = r.conv_id, 0, 0, hashlib.sha256()
                 last, trained = r.text, unescape(r.text[r.loss_start:r.loss_end])
                 chars, loss_chars = chars + len(last), loss_chars + len(trained)
                 loss.update(trained.encode())
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in DIGESTS.split(", ")])
-        if conv is not None:
+        if last:
             yield pd.DataFrame([row()], columns=[c.split()[0] for c in DIGESTS.split(", ")])
 
-    return examples(conversations).mapInPandas(read, DIGESTS)
+    found = examples(conversations).withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(read, DIGESTS)
+    return found.withColumn("conv_id", F.col("conv_id").cast("long"))

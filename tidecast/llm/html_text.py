@@ -91,21 +91,20 @@ class _Tree(HTMLParser):
 
     A button is left out with all it holds.  One without an end tag may hold the
     rest of the page, so only its label is left out: the text outside of blocks.
+    Any other such element without an end tag ends where one around it does.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", (0,) * len(KINDS), None)
+        #: The open elements from the one that is left out inwards.
         self.silent: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        if self.silent:
-            if tag == self.silent[-1]:
+        if self.silent or tag in SILENT:
+            if tag not in VOID:
                 self.silent.append(tag)
             return
-        if tag in SILENT:
-            self.silent.append(tag)
-            return
         if tag in VOID:
             if tag not in ("wbr", "img"):
                 self.at.parts.append(" ")
@@ -139,11 +138,18 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
-            return
         node = self.at
+        if self.silent:
+            if tag in self.silent:
+                while self.silent.pop() != tag:
+                    pass
+                return
+            while node.parent and node.tag != tag:
+                node = node.parent
+            if not node.parent:
+                return
+            self.silent.clear()
+            node = self.at
         while node.parent and node.tag != tag:
             if tag == "button" and node.tag in SCOPES[tag]:
                 return

@@ -5,7 +5,8 @@ unseen word falls back to its longest n-grams that the model knows; n-grams
 hold the word's ends, so prefixes and endings count as such.
 
 The model is fitted on a bounded sample of labelled texts and is of bounded
-size, so every task can hold it.  Texts are scored whole.
+size, so every task can hold it: the more languages, the fewer of the less frequent
+terms of each.  Texts are scored whole.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0;
 equal languages go to the first in alphabetical order; with no labelled text
@@ -15,7 +16,6 @@ every prediction is ``und``; repeated rows are scored each on its own.
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,11 @@ UNKNOWN = "und"
 LONGEST = 5
 WORDS = re.compile(r"[^\W\d_]+")
 #: Words whose scores a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
+#: Log frequencies that a model keeps in full rows, one number for each language; a larger one leaves out the zero counts.
+FULL = 20_000_000
+#: Counts that a model is made of, over all languages.
+COUNTS = 6_000_000
 
 
 @dataclass
@@ -37,8 +41,8 @@ class LanguageModel:
     """Log frequencies by language of words, and of n-grams by their length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: list[dict[str, np.ndarray]]
+    words: "dict[str, np.ndarray] | Sparse"
+    grams: "list[dict[str, np.ndarray] | Sparse]"
 
 
 class _Scores(dict):
@@ -48,6 +52,9 @@ class _Scores(dict):
         self.model = model
         self.rows = np.zeros((1024, len(model.languages)), dtype=np.float32)
 
+    def __reduce__(self):
+        return _Scores, (self.model,)
+
     def __missing__(self, word: str) -> int:
         row = len(self)
         if row == len(self.rows):
@@ -81,44 +88,53 @@ class _Scores(dict):
         return self.model.languages[best], float(share[best] / share.sum())
 
 
-#: The scores that this worker process remembers, by the key of the job they belong to.
-_remembered: dict[str, _Scores] = {}
+class Sparse:
+    """Log frequencies of terms in many languages, of which each term occurs in few."""
 
+    def __init__(self, terms: list[str], starts: np.ndarray, codes: np.ndarray, logs: np.ndarray, none: np.ndarray):
+        self.place = {term: k for k, term in enumerate(terms)}
+        self.starts, self.codes, self.logs, self.none = starts, codes, logs, none
 
-def _scores(key: str, shared) -> _Scores:
-    if key not in _remembered:
-        _remembered.clear()
-        _remembered[key] = _Scores(shared.value)
-    return _remembered[key]
+    def get(self, term: str) -> np.ndarray | None:
+        k = self.place.get(term)
+        if k is None:
+            return None
+        row, part = self.none.copy(), slice(self.starts[k], self.starts[k + 1])
+        row[self.codes[part]] += self.logs[part]
+        return row
 
 
-def _log_table(counts: pd.DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
+def _log_table(counts: pd.DataFrame, languages: list[str], full: int = FULL) -> dict[str, np.ndarray] | Sparse:
     """Log frequencies, one more than counted, of each term in each language."""
     codes = {language: k for k, language in enumerate(languages)}
     terms, inverse = np.unique(counts["term"].to_numpy(dtype=object).astype(str), return_inverse=True)
-    table = np.ones((len(terms), len(languages)))
-    np.add.at(table, (inverse, counts["language"].map(codes).to_numpy(dtype=int)), counts["n"].to_numpy(dtype=float))
-    logs = np.log(table / table.sum(axis=0)).astype(np.float32)
-    return dict(zip(terms.tolist(), logs))
+    code, n = counts["language"].map(codes).to_numpy(dtype=int), counts["n"].to_numpy(dtype=float)
+    none = -np.log(len(terms) + np.bincount(code, n, minlength=len(languages)))
+    order = np.argsort(inverse, kind="stable")
+    table = Sparse(terms.tolist(), np.searchsorted(inverse[order], np.arange(len(terms) + 1)), code[order],
+                   np.log1p(n[order]).astype(np.float32), none.astype(np.float32))
+    return {term: table.get(term) for term in table.place} if len(terms) * len(languages) <= full else table
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", max_documents: int = 5000,
-        max_languages: int = 200, max_terms: int = 20_000) -> LanguageModel:
+        max_terms: int = 20_000) -> LanguageModel:
     """A model of the languages in ``labelled``; rows without a text or language are left out.
 
-    Learns from about ``max_documents`` texts of each language, chosen by hash,
-    for the ``max_languages`` languages with the most texts, and keeps each
-    language's ``max_terms`` most frequent words and n-grams of each length.
+    Learns from about ``max_documents`` texts of each language, chosen by hash, and
+    keeps each language's most frequent words and n-grams of each length:
+    ``max_terms``, or fewer where that would be more than ``COUNTS`` in all.
     """
     rows = labelled.select(F.col(f"`{language}`").alias("language"), F.col(f"`{text}`").alias("text")).dropna()
-    sizes = rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(max_languages).collect()
+    sizes = rows.groupBy("language").count().collect()
     languages = sorted(r["language"] for r in sizes)
     if not languages:
         return LanguageModel([], {}, [{} for _ in range(LONGEST)])
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["language"], min(1.0, max_documents / r["count"]))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("language")] * 1_000_000
+    max_terms = min(max_terms, max(1, COUNTS // (len(languages) * (LONGEST + 1))))
+    shares = rows.sparkSession.createDataFrame(
+        [(r["language"], min(1.0, max_documents / r["count"])) for r in sizes], "language string, share double")
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     words = durable(
-        rows.where(F.col("language").isin(languages)).where(chosen)
+        rows.join(F.broadcast(shares), "language").where(chosen)
         .select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
         .groupBy("language", "word").agg(F.count("*").alias("n")))
     edged = F.concat(F.lit("<"), "word", F.lit(">"))
@@ -141,11 +157,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", name: st
 
     An existing column of that name is replaced.
     """
-    shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+    # A worker forgets these scores together with the model, once no running job uses it.
+    shared = docs.sparkSession.sparkContext.broadcast(_Scores(model))
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        scores = _scores(key, shared)
+        scores = shared.value
         return pd.DataFrame([scores.predict(t) for t in texts], columns=["lang", "score"])
 
     return with_workers(docs).withColumn(name, predict(F.col(f"`{text}`")))

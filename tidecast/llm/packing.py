@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from tidecast.llm.frames import durable, unused, with_workers
 
 END_ID = 2
-PIECES = "doc_id long, piece int, start long, length long, tokens binary"
+PIECES = "doc_id string, piece int, start long, length long, tokens binary"
 #: Tokens handed to Spark at once by a task.
-BATCH_TOKENS = 1 << 22
+BATCH_TOKENS = 1 << 19
 
 
 #: How the byte-level vocabulary splits a text before merging.
@@ -80,8 +80,9 @@ def tokenize(docs: DataFrame, ranks_file: str, capacity: int = 1024, id_col: str
         if rows:
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "tokens"])
 
-    return (with_workers(docs).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-            .mapInPandas(pieces, PIECES))
+    # Ids travel as text: pandas would round large numbers that stand beside a null.
+    return (with_workers(docs).select(F.col(f"`{id_col}`").cast("string").alias("id"), F.col(f"`{text}`").alias("text"))
+            .mapInPandas(pieces, PIECES).withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def most_valuable(price: np.ndarray) -> np.ndarray:
@@ -121,11 +122,11 @@ def first_plan(need: np.ndarray) -> list[tuple[np.ndarray, float]]:
     return plan
 
 
-def fractional_plan(need: np.ndarray, gap: float = 1e-4) -> list[tuple[np.ndarray, float]]:
+def fractional_plan(need: np.ndarray, gap: float = 1e-4, most_steps: int = 300) -> list[tuple[np.ndarray, float]]:
     """Sequences ``(counts, how many)`` that together hold ``need`` pieces of each length.
 
-    Their number is at most ``1 + gap`` times the least possible.  This is the
-    simplex method, begun with :func:`first_plan`; the most valuable sequence at
+    Their number is at most ``1 + gap`` times the least possible, unless that takes
+    more than ``most_steps``: further steps gain ever less.  This is the simplex method, begun with :func:`first_plan`; the most valuable sequence at
     the current prices enters, and also bounds the least possible number.
     """
     sizes = np.flatnonzero(need)
@@ -137,7 +138,7 @@ def fractional_plan(need: np.ndarray, gap: float = 1e-4) -> list[tuple[np.ndarra
     plan = first_plan(uneven)
     columns, times = np.array([counts[sizes] for counts, _ in plan], dtype=float).T, np.array([t for _, t in plan])
     inverse, least, steps = np.linalg.inv(columns), need @ np.arange(len(need)) / (len(need) - 1), 0
-    while times.sum() > (1 + gap) * least:
+    while times.sum() > (1 + gap) * least and steps < most_steps:
         price = np.zeros(len(need))
         price[sizes] = np.maximum(inverse.sum(axis=0), 0)
         counts = most_valuable(price)

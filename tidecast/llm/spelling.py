@@ -37,7 +37,9 @@ AXES = 26 + 64
 #: Different words that a task counts before it hands them on.
 HELD = 300_000
 #: Words compared at once.
-PAIRS = 1 << 20
+PAIRS = 1 << 18
+#: Words that are looked up at once.
+GUESTS = 5_000
 NONE = -1
 
 
@@ -159,8 +161,8 @@ def near_pairs(homes: np.ndarray, guests: np.ndarray, lost: np.ndarray, gained:
     may_lose = np.full(len(guests), homes.shape[1] == guests.shape[1])
     guest_points = letter_counts(guests)
     out = []
-    for begin in range(0, len(guests), 20_000):
-        part = slice(begin, begin + 20_000)
+    for begin in range(0, len(guests), GUESTS):
+        part = slice(begin, begin + GUESTS)
         row, node, _, _ = reach(tree, guest_points[part], lost[part], gained[part], may_lose[part])
         sizes = first[node + 1] - first[node]
         ends = np.cumsum(sizes)
