@@ -58,7 +58,7 @@ class ForecastConfig:
     min_child_samples: int = 20
     reg_lambda: float = 0.5
     colsample_bytree: float = 0.9
-    max_bins: int = 255
+    max_bins: int = 63
     seed: int = 42
 
     def with_trees(self, n: int) -> "ForecastConfig":

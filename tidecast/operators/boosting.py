@@ -1,14 +1,14 @@
-"""Gradient-boosted regression trees for one small training set.
+"""Gradient-boosted regression trees for many small training sets.
 
 This is the per-group helper that the grouped Spark training jobs run on
-executors: one call fits one model on one series' rows (a few hundred to a
-few thousand), so it is plain NumPy.  It follows Friedman (2001) with the
+executors: one call fits all models of one series, each on a few hundred to a
+few thousand rows.  Their trees grow in step, so that each NumPy operation
+serves all of them.  It follows Friedman (2001) with the
 histogram and best-leaf-first growth of Ke et al. (2017):
 
 * each feature is cut into at most ``max_bins`` quantile bins of the
-  training rows; a split sends ``x <= threshold`` left; rows are sorted by
-  every feature once, and each leaf keeps its rows in those orders, so that
-  small leaves cost little;
+  training rows; a split sends ``x <= threshold`` left; a leaf is known by
+  its counts per bin, and of two new leaves only the smaller one is counted;
 * the model starts from the label mean (squared error) or the label's
   ``alpha`` quantile (pinball loss);
 * each tree grows best leaf first up to ``num_leaves`` leaves of at least
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -52,128 +53,168 @@ def quantile(values: np.ndarray, q: float) -> float:
 
 
 class Binned:
-    """A training set's features in bins, with its rows sorted by each of them.
+    """A training set's features in bins.  Models fitted on the same rows share it, whatever their label or objective."""
 
-    Every model fitted on the same rows shares it, whatever its label or objective.
-    """
-
-    def __init__(self, X: np.ndarray, max_bins: int = 255):
+    def __init__(self, X: np.ndarray, max_bins: int = 63):
         X = np.asarray(X, dtype=float)
         self.edges = [_bin_edges(col, max_bins) for col in X.T]
-        self.bins = np.empty(X.shape[::-1], dtype=np.int32)
+        self.bins = np.empty(X.shape, dtype=np.int64)
         for j, edges in enumerate(self.edges):
-            self.bins[j] = np.searchsorted(edges, X[:, j], side="left")
-            self.bins[j, np.isnan(X[:, j])] = len(edges)
-        self.order = np.argsort(self.bins, axis=1, kind="stable")
+            self.bins[:, j] = np.searchsorted(edges, X[:, j], side="left")
+            self.bins[np.isnan(X[:, j]), j] = len(edges)
 
 
-class _Leaf:
-    """A leaf of a growing tree: its rows, the same sorted by each sampled feature, and its best split.
+@dataclass
+class Task:
+    """One model to fit: its features, labels, objective and seed."""
 
-    A leaf too small to be split has no sorted rows.
-    """
+    data: Binned
+    y: np.ndarray
+    objective: str = "regression"
+    alpha: float | None = None
+    seed: int = 42
 
-    __slots__ = ("node", "rows", "order", "gain", "feature", "bin")
 
-    def __init__(self, node, rows, order):
-        self.node, self.rows, self.order, self.gain = node, rows, order, None
+#: Models grown together; more would no longer fit a core's cache.
+TOGETHER = 24
 
 
 def fit(X: np.ndarray | Binned, y: np.ndarray, objective: str = "regression", alpha: float | None = None,
-        n_estimators: int = 600, learning_rate: float = 0.03, num_leaves: int = 31,
-        min_child_samples: int = 20, reg_lambda: float = 0.5, colsample_bytree: float = 0.9,
-        max_bins: int = 255, seed: int = 42):
-    """Fit one model; returns ``(init, nodes)``.
-
-    ``X`` holds the features, or their :class:`Binned` form.  ``nodes`` is a
-    list of ``(tree, node, feature, threshold, default_left, left, right,
-    value)`` tuples: internal nodes carry the split and a NULL value, leaves a
-    value and NULL split fields.  The prediction of a row is ``init`` plus the
-    value of the leaf it reaches in every tree.
-    """
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    pinball = objective == "quantile"
-    init = quantile(y, alpha) if pinball and n else float(np.mean(y)) if n else 0.0
-    if n == 0 or n_estimators <= 0:
-        return init, []
-
+        max_bins: int = 63, seed: int = 42, **settings):
+    """Fit one model; returns ``(init, nodes)`` as :func:`fit_all` does."""
     data = X if isinstance(X, Binned) else Binned(X, max_bins)
-    n_features = len(data.edges)
-    rng = np.random.default_rng(seed)
+    return fit_all([Task(data, y, objective, alpha, seed)], **settings)[0]
+
+
+def fit_all(tasks: list[Task], **settings) -> list[tuple[float, list]]:
+    """Fit many models; returns ``(init, nodes)`` of each.
+
+    ``nodes`` is a list of ``(tree, node, feature, threshold, default_left, left,
+    right, value)`` tuples: internal nodes carry the split and a NULL value,
+    leaves a value and NULL split fields.  The prediction of a row is ``init``
+    plus the value of the leaf it reaches in every tree.  A model does not depend
+    on those that are fitted with it.
+    """
+    return [model for k in range(0, len(tasks), TOGETHER) for model in _grow(tasks[k:k + TOGETHER], **settings)]
+
+
+def _start(task: Task) -> float:
+    if not len(task.y):
+        return 0.0
+    return quantile(task.y, task.alpha) if task.objective == "quantile" else float(np.mean(task.y))
+
+
+def _grow(tasks: list[Task], n_estimators: int = 600, learning_rate: float = 0.03, num_leaves: int = 31,
+          min_child_samples: int = 20, reg_lambda: float = 0.5, colsample_bytree: float = 0.9):
+    """Grow the models tree by tree; each step splits the best leaf of every model at once."""
+    tasks = [Task(t.data, np.asarray(t.y, dtype=float), t.objective, t.alpha, t.seed) for t in tasks]
+    inits, nodes = [_start(t) for t in tasks], [[] for _ in tasks]
+    sizes = np.array([len(t.y) for t in tasks])
+    if n_estimators <= 0 or not sizes.sum():
+        return list(zip(inits, nodes))
+    n_models, n_features = len(tasks), len(tasks[0].data.edges)
+    width = max(len(e) for t in tasks for e in t.data.edges) + 1
+    cells, least, penalty = n_features * width, max(min_child_samples, 1), max(reg_lambda, 1e-12)
+    # Every row of every model has a place of its own; its bins are numbered through all features.
+    codes = np.concatenate([t.data.bins for t in tasks]) + np.arange(n_features) * width
+    model_of = np.repeat(np.arange(n_models), sizes)
+    begins = np.cumsum(sizes) - sizes
+    y, pred = np.concatenate([t.y for t in tasks]), np.repeat(inits, sizes)
+    pinball = np.array([t.objective == "quantile" for t in tasks])
+    alpha = np.array([t.alpha if t.objective == "quantile" else 0.5 for t in tasks])
+    row_pinball, row_alpha = pinball[model_of], alpha[model_of]
+    rngs = [np.random.default_rng(t.seed) for t in tasks]
     n_sampled = max(1, int(n_features * colsample_bytree + 0.5))
-    least = min_child_samples
-    weights = 1 / np.maximum(np.arange(n + 1) + reg_lambda, 1e-300)
-    pred = np.full(n, init)
-    nodes = []
-
-    def find_split(leaf, grad, bins, starts):
-        """Set the leaf's best split, if one leaves enough rows on both sides and gains."""
-        if leaf.order is None:
-            return
-        m = len(leaf.rows)
-        # Column k: the split after the first ``least + k`` rows in the feature's order.
-        sums = grad.take(leaf.order).cumsum(axis=1)
-        total = sums[0, -1]
-        left = sums[:, least - 1:m - least]
-        near = bins.take(leaf.order[:, least - 1:m - least + 1] + starts)
+    most_nodes = 2 * num_leaves - 1
+
+    def sums(rows, group, n_groups):
+        """Per group, feature and bin: the rows and the sum of their gradients."""
+        at = (codes[rows] + group[:, None] * cells).ravel()
+        return (np.bincount(at, minlength=n_groups * cells).reshape(n_groups, n_features, width).astype(float),
+                np.bincount(at, np.repeat(grad[rows], n_features), n_groups * cells).reshape(n_groups, n_features, width))
+
+    def add_leaves(models, ids, rows, counts, gradients):
+        """Queue those leaves that can be split with a gain, under their best split."""
+        n_left, left = counts.cumsum(axis=2), gradients.cumsum(axis=2)
+        n, total = n_left[:, :1, -1:], left[:, :1, -1:]
+        n_right = n - n_left
+        gain = left * left / (n_left + penalty)
         right = total - left
-        left = left * left
-        left *= weights[least:m - least + 1]
-        right *= right
-        right *= weights[least:m - least + 1][::-1]
-        gain = left + right
-        gain[near[:, 1:] == near[:, :-1]] = -np.inf
-        best = int(gain.argmax())
-        row, k = divmod(best, gain.shape[1])
-        gained = gain[row, k] - total * total * weights[m]
-        if gained > 1e-15:
-            leaf.gain, leaf.feature, leaf.bin = float(gained), row, int(near[row, k])
-
-    for t in range(n_estimators):
+        gain += right * right / (n_right + penalty)
+        gain[(n_left < least) | (n_right < least) | barred[models][:, :, None]] = -np.inf
+        gain = gain.reshape(len(models), cells)
+        best = gain.argmax(axis=1)
+        gained = gain[np.arange(len(models)), best] - (total * total / (n + penalty)).ravel()
+        for k in np.flatnonzero(gained > 1e-15).tolist():
+            heapq.heappush(queues[models[k]], (-gained[k], ids[k], int(best[k]), rows[k], counts[k], gradients[k]))
+
+    for tree in range(n_estimators):
         residual = y - pred
-        grad = np.where(residual > 0, -alpha, 1.0 - alpha) if pinball else -residual
-        chosen = np.sort(rng.choice(n_features, size=n_sampled, replace=False))
-        bins = data.bins[chosen]
-        starts = np.arange(n_sampled)[:, None] * n
-        root = _Leaf(0, np.arange(n), data.order[chosen] if n >= 2 * least else None)
-        find_split(root, grad, bins, starts)
-        open_leaves, leaves = [], []
-        size, next_id = 1, 1
-
-        def place(leaf):
-            if leaf.gain is None:
-                leaves.append(leaf)
-            else:
-                heapq.heappush(open_leaves, (-leaf.gain, leaf.node, leaf))
-
-        place(root)
-        while open_leaves and size < num_leaves:
-            leaf = heapq.heappop(open_leaves)[2]
-            goes_left = (bins[leaf.feature] <= leaf.bin).take(leaf.order.ravel())
-            cut = int(np.count_nonzero(goes_left[:len(leaf.rows)]))
-            by_feature = leaf.order[leaf.feature]
-            left, right = (
-                _Leaf(next_id + k, rows, leaf.order.ravel().compress(goes_left == (k == 0)).reshape(n_sampled, -1)
-                      if len(rows) >= 2 * least else None)
-                for k, rows in enumerate((by_feature[:cut], by_feature[cut:])))
-            j = int(chosen[leaf.feature])
-            nodes.append((t, leaf.node, j, float(data.edges[j][leaf.bin]),
-                          len(left.rows) >= len(right.rows), next_id, next_id + 1, None))
-            next_id += 2
-            size += 1
-            for child in (left, right):
-                find_split(child, grad, bins, starts)
-                place(child)
-        for leaf in leaves + [item[2] for item in open_leaves]:
-            rows = leaf.rows
-            r = residual[rows]
-            value = quantile(r, alpha) if pinball else float(r.sum() / (len(r) + reg_lambda))
-            value *= learning_rate
-            pred[rows] += value
-            nodes.append((t, leaf.node, None, None, None, None, None, value))
-    nodes.sort(key=lambda r: (r[0], r[1]))
-    return init, nodes
+        grad = np.where(row_pinball, np.where(residual > 0, -row_alpha, 1 - row_alpha), -residual)
+        barred = np.ones((n_models, n_features), dtype=bool)
+        for m, rng in enumerate(rngs):
+            barred[m, rng.choice(n_features, size=n_sampled, replace=False)] = False
+        queues, n_nodes = [[] for _ in tasks], [1] * n_models
+        leaf_of = model_of * most_nodes
+        add_leaves(np.arange(n_models), [0] * n_models, np.split(np.arange(len(y)), begins[1:]),
+                   *sums(np.arange(len(y)), model_of, n_models))
+        for _ in range(num_leaves - 1):
+            models = [m for m, queue in enumerate(queues) if queue]
+            if not models:
+                break
+            _, ids, splits, parts, counts, gradients = zip(*(heapq.heappop(queues[m]) for m in models))
+            rows = np.concatenate(parts)
+            group = np.repeat(np.arange(len(models)), [len(p) for p in parts])
+            split = np.array(splits)
+            is_left = codes[rows, (split // width)[group]] <= split[group]
+            n_left = np.bincount(group[is_left], minlength=len(models))
+            n_right = np.bincount(group, minlength=len(models)) - n_left
+            new = np.array([n_nodes[m] for m in models])
+            leaf_of[rows] = (np.array(models) * most_nodes + new)[group] + ~is_left
+            for m, node, code, first, a, b in zip(models, ids, splits, new.tolist(), n_left.tolist(), n_right.tolist()):
+                j, cut = divmod(code, width)
+                nodes[m].append((tree, node, j, float(tasks[m].data.edges[j][cut]), a >= b, first, first + 1, None))
+                n_nodes[m] += 2
+            sides = [np.split(rows[side], np.cumsum(n)[:-1]) for side, n in ((is_left, n_left), (~is_left, n_right))]
+            # The smaller child is counted; the larger is the rest of its parent.
+            open_ = np.flatnonzero(np.maximum(n_left, n_right) >= 2 * least)
+            if not len(open_):
+                continue
+            small = np.where(n_left <= n_right, 0, 1)
+            fewer = [sides[small[k]][k] for k in open_]
+            small_n, small_g = sums(np.concatenate(fewer), np.repeat(np.arange(len(open_)), [len(r) for r in fewer]), len(open_))
+            large_n = np.stack([counts[k] for k in open_]) - small_n
+            large_g = np.stack([gradients[k] for k in open_]) - small_g
+            owner = np.array(models)[open_]
+            add_leaves(owner, [int(new[k] + 1 - small[k]) for k in open_], [sides[1 - small[k]][k] for k in open_],
+                       large_n, large_g)
+            both = np.flatnonzero([len(r) >= 2 * least for r in fewer])
+            if len(both):
+                add_leaves(owner[both], [int(new[open_[k]] + small[open_[k]]) for k in both], [fewer[k] for k in both],
+                           small_n[both], small_g[both])
+        values = learning_rate * _leaf_values(leaf_of, residual, row_pinball, row_alpha, penalty, n_models * most_nodes)
+        pred += values[leaf_of]
+        for at in np.unique(leaf_of).tolist():
+            m, node = divmod(at, most_nodes)
+            nodes[m].append((tree, node, None, None, None, None, None, float(values[at])))
+    for own in nodes:
+        own.sort(key=lambda r: (r[0], r[1]))
+    return list(zip(inits, nodes))
+
+
+def _leaf_values(leaf, residual, pinball, alpha, penalty, n_leaves):
+    """Each leaf's penalised mean residual or, for pinball loss, the quantile of its residuals."""
+    n = np.bincount(leaf, minlength=n_leaves)
+    values = np.bincount(leaf, residual, n_leaves) / (n + penalty)
+    order = np.lexsort((residual[pinball], leaf[pinball]))
+    if len(order):
+        own, sorted_residual = leaf[pinball][order], residual[pinball][order]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        place = alpha[pinball][order][first] * (n[own[first]] - 1)
+        low = np.floor(place).astype(np.int64)
+        at, above = first + low, first + np.minimum(low + 1, n[own[first]] - 1)
+        values[own[first]] = sorted_residual[at] + (sorted_residual[above] - sorted_residual[at]) * (place - low)
+    return values
 
 
 def predict(nodes, init: float, X: np.ndarray) -> np.ndarray:

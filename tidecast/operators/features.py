@@ -125,6 +125,32 @@ def feature_matrix(bars: DataFrame, context_wide: DataFrame, events: DataFrame,
     return add_features(base)
 
 
+#: The features that a gap in each filled column would empty.
+DEPENDENT = {
+    "high": ("range",), "low": ("range",), "volume": ("vol_ratio",),
+    "close": ("close", "ret_l1", "ret_l2", "r3", "r5", "r10", "r21", "vol5", "vol10", "vol21", "ma10_ratio", "range"),
+    "spy": ("spy_ret", "spy_r5", "spy_r21", "spy_vol10"), "vix": ("vix", "vix_chg", "vix_vol10"),
+}
+
+
+def as_of_each_day(features: DataFrame, bars: DataFrame, context_wide: DataFrame) -> DataFrame:
+    """The features as a run on each row's own day would have seen them.
+
+    Only the backward fill looks ahead: it gives the first days of a series a later
+    value.  Up to the day of that value its column is empty for such a run, and so
+    are the features that need it.  Targets are left as they are.
+    """
+    rows = join_small(bars.select("symbol", "date", "high", "low", "close", "volume"),
+                      context_wide.select("date", "spy", "vix"), "date", "left")
+    first = rows.groupBy("symbol").agg(*[
+        F.min(F.when(F.col(c).isNotNull(), F.col("date"))).alias(f"_{c}") for c in DEPENDENT])
+    needs = {f: [c for c, dependent in DEPENDENT.items() if f in dependent] for f in ("close", *FEATURES)}
+    known = lambda f: F.when(F.greatest(*[F.coalesce(f"_{c}", F.lit("9999-12-31").cast("date")) for c in needs[f]],
+                                        F.lit("0001-01-01").cast("date")) <= F.col("date"), F.col(f)).alias(f)
+    return features.join(first, "symbol", "left").select(
+        *[known(c) if needs.get(c) else F.col(c) for c in features.columns])
+
+
 def training_rows(features: DataFrame) -> DataFrame:
     """Rows that have every feature and both targets."""
     return features.dropna(subset=[*FEATURES, *[h for h, _ in HORIZONS]])

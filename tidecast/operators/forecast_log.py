@@ -31,7 +31,7 @@ def ntz_literal(value) -> "F.Column":
 
 
 def log_records(forecasts: DataFrame, generated_at) -> DataFrame:
-    """One log record per symbol from per-horizon forecasts.
+    """One log record per symbol and as-of date from per-horizon forecasts.
 
     ``forecasts`` has the columns of a saved-model forecast (``symbol,
     horizon, as_of_date, last_close, pred_ret, pred_price, q_ret_0_1, ...``).
@@ -46,9 +46,8 @@ def log_records(forecasts: DataFrame, generated_at) -> DataFrame:
             s = QUANTILE_SUFFIX[q]
             per_h += [F.max(F.when(is_h, F.col(f"q_ret_{_q_tag(q)}"))).alias(f"q_ret_{h}_{s}"),
                       F.max(F.when(is_h, F.col(f"q_price_{_q_tag(q)}"))).alias(f"q_price_{h}_{s}")]
-    wide = forecasts.groupBy("symbol").agg(
-        F.max("as_of_date").alias("as_of_close_date"), F.max("last_close").alias("last_close"),
-        *per_h)
+    wide = forecasts.groupBy("symbol", F.col("as_of_date").alias("as_of_close_date")).agg(
+        F.max("last_close").alias("last_close"), *per_h)
     cols = {"symbol": F.col("symbol"),
             "date_generated": ntz_literal(generated_at),
             "as_of_close_date": F.col("as_of_close_date"), "last_close": F.col("last_close")}
@@ -232,3 +231,30 @@ def read_csv(spark, path: str) -> DataFrame:
     if fs.exists(header):
         return reader.csv(f"{path.rstrip('/')}/part-*").toDF(*LOG_COLUMNS)
     return reader.option("header", True).option("enforceSchema", False).csv(path).toDF(*LOG_COLUMNS)
+
+
+def write_text_logs(log: DataFrame, path: str) -> None:
+    """Write each ticker's log as one CSV file with a header, in a folder named after the ticker.
+
+    Rows are in order of their run; the ticker is in no column; NULL is an empty field.
+    """
+    dotted = log.select(*[F.col(c).alias(dotted_name(c)) for c in LOG_COLUMNS])
+    (dotted.repartition("symbol").sortWithinPartitions("symbol", "date_generated", "as_of_close_date")
+     .write.mode("errorifexists").partitionBy("symbol").option("header", True).option("nullValue", "")
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
+
+
+def read_text_logs(spark, path: str) -> DataFrame:
+    """The logs of all tickers under ``path``: CSV files with a header, each in a folder named after its ticker.
+
+    The folder may also be called ``symbol=TICKER``.  A time without a fraction has
+    zero microseconds.  A file that is no such log raises an error.
+    """
+    fields = [StructField(dotted_name(f.name), f.dataType, True) for f in FORECAST_LOG.fields if f.name != "symbol"]
+    rows = (spark.read.schema(StructType(fields)).option("recursiveFileLookup", True).option("header", True)
+            .option("enforceSchema", False).option("mode", "FAILFAST")
+            .option("timestampNTZFormat", TIMESTAMP_FORMAT.replace(".SSSSSS", "[.SSSSSS]")).csv(path))
+    folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    ticker = F.upper(F.trim(F.url_decode(F.regexp_replace(folder, "^symbol=", ""))))
+    return rows.select(ticker.alias("symbol"), *[F.col(f"`{f.name}`") for f in fields]).toDF(
+        "symbol", *[f.name for f in FORECAST_LOG.fields if f.name != "symbol"]).select(*LOG_COLUMNS)

@@ -1,8 +1,8 @@
 """Scoring feature rows with saved boosted-tree models.
 
-Trees are exploded to flat node rows on the JVM side; then each symbol's
-feature rows meet its models in one co-grouped pandas function, which
-walks all trees of a model for all rows at once with NumPy.  A group is one
+A model travels as one row, its trees as arrays.  Each symbol's feature rows
+meet its models in one co-grouped pandas function, which walks all trees of a
+model for all rows at once with NumPy.  A group is one
 symbol: its feature rows (bounded by the length of its daily series) and
 its eight models.
 """
@@ -28,63 +28,52 @@ SCORES = StructType([
 ])
 
 
-def model_nodes(models: DataFrame) -> DataFrame:
-    """One row per tree node of each model, its feature as an index into the feature list.
+#: The arrays that hold a model's trees, one entry for each node, with the value of a missing entry.
+NODE_ARRAYS = {"tree": 0, "node": 0, "threshold": 0.0, "default_left": False, "left": 0, "right": 0, "value": 0.0}
+LEAF, UNKNOWN = -1, -2
 
-    A model with no trees keeps one row with a NULL node, so its starting
-    value still scores.
+
+def model_arrays(models: DataFrame) -> DataFrame:
+    """One row for each model, with its trees as one array for each attribute of their nodes.
+
+    ``feature`` is an index into the feature list; leaves have ``LEAF`` there.
     """
     names = F.array(*[F.lit(f) for f in FEATURES])
-    return (models.select("symbol", "horizon", "objective", "alpha", "init", "feature_names",
-                          F.explode_outer("trees").alias("n"))
-            .select("symbol", "horizon", "objective", "alpha", "init",
-                    F.col("n.tree").alias("tree"), F.col("n.node").alias("node"),
-                    (F.array_position(names, F.element_at("feature_names", F.col("n.feature") + 1))
-                     - 1).cast("int").alias("feature"),
-                    F.col("n.threshold").alias("threshold"),
-                    F.col("n.default_left").alias("default_left"),
-                    F.col("n.left").alias("left"), F.col("n.right").alias("right"),
-                    F.col("n.value").alias("value")))
-
-
-def _model_values(nodes: pd.DataFrame, X: np.ndarray) -> np.ndarray:
-    init = float(nodes["init"].iloc[0])
-    nodes = nodes[nodes["tree"].notna()]
-    if nodes.empty:
-        return np.full(X.shape[0], init)
-    leaf = nodes["feature"].isna().to_numpy()
-    feature = nodes["feature"].fillna(0).astype(np.int64).to_numpy()
-    if (feature[~leaf] < 0).any():
+
+    def feature(node):
+        place = F.array_position(names, F.element_at("feature_names", node["feature"] + 1)).cast("int")
+        return (F.when(node["feature"].isNull(), F.lit(LEAF)).when(place > 0, place - 1).otherwise(F.lit(UNKNOWN)))
+
+    def attribute(name, none):
+        return F.transform("trees", lambda node: F.coalesce(node[name], F.lit(none))).alias(name)
+
+    return models.select("symbol", "horizon", "objective", "alpha", "init", F.transform("trees", feature).alias("feature"),
+                         *[attribute(name, none) for name, none in NODE_ARRAYS.items()])
+
+
+def node_arrays(model) -> dict[str, np.ndarray]:
+    """The node attributes of one row of :func:`model_arrays`, and which nodes are a ``leaf``."""
+    feature = np.asarray(model.feature, dtype=np.int64)
+    if (feature == UNKNOWN).any():
         raise ValueError("a model splits on a feature outside the feature list")
-    return predict_arrays(
-        nodes["tree"].astype(np.int64).to_numpy(), nodes["node"].astype(np.int64).to_numpy(),
-        leaf, feature, nodes["threshold"].astype(float).to_numpy(),
-        nodes["default_left"].astype("boolean").fillna(False).to_numpy(dtype=bool),
-        nodes["left"].fillna(0).astype(np.int64).to_numpy(),
-        nodes["right"].fillna(0).astype(np.int64).to_numpy(),
-        nodes["value"].fillna(0.0).astype(float).to_numpy(), init, X)
+    types = {c: {bool: bool, int: np.int64, float: float}[type(none)] for c, none in NODE_ARRAYS.items()}
+    return {"leaf": feature == LEAF, "feature": np.maximum(feature, 0),
+            **{c: np.asarray(getattr(model, c), dtype=kind) for c, kind in types.items()}}
 
 
-def _score_group(rows: pd.DataFrame, nodes: pd.DataFrame, carried=()) -> pd.DataFrame:
-    if rows.empty or nodes.empty:
+def _score_group(rows: pd.DataFrame, models: pd.DataFrame, carried=()) -> pd.DataFrame:
+    if rows.empty or models.empty:
         return pd.DataFrame({c: pd.Series(dtype=object) for c in (*SCORES.fieldNames(), *carried)})
     X = rows[list(FEATURES)].astype(float).to_numpy()
     out = []
-    for horizon, per_h in nodes.groupby("horizon", sort=True):
-        frame = {"symbol": rows["symbol"].to_numpy(), "date": rows["date"].to_numpy(),
-                 "horizon": horizon, "pred": np.nan, **{c: rows[c].to_numpy() for c in carried}}
-        for c in QUANTILE_COLUMNS.values():
-            frame[c] = np.nan
-        frame = pd.DataFrame(frame)
-        for (objective, alpha), model in per_h.groupby(
-                ["objective", per_h["alpha"].fillna(-1.0)], sort=False):
-            values = _model_values(model, X)
-            if objective == "regression":
-                frame["pred"] = values
-            else:
-                frame[QUANTILE_COLUMNS[round(float(alpha), 6)]] = values
+    for horizon, per_h in models.groupby("horizon", sort=True):
+        frame = rows[["symbol", "date", *carried]].assign(
+            horizon=horizon, pred=np.nan, **dict.fromkeys(QUANTILE_COLUMNS.values(), np.nan))
+        for model in per_h.itertuples():
+            column = "pred" if model.objective == "regression" else QUANTILE_COLUMNS[round(float(model.alpha), 6)]
+            frame[column] = predict_arrays(**node_arrays(model), init=float(model.init), X=X)
         out.append(frame)
-    return pd.concat(out, ignore_index=True)
+    return pd.concat(out, ignore_index=True)[[*SCORES.fieldNames(), *carried]]
 
 
 def score_rows(features: DataFrame, models: DataFrame, carried=()) -> DataFrame:
@@ -99,11 +88,10 @@ def score_rows(features: DataFrame, models: DataFrame, carried=()) -> DataFrame:
     rows = features.select("symbol", "date", *FEATURES, *carried)
     schema = StructType([*SCORES.fields, *[StructField(c, DoubleType()) for c in carried]])
 
-    def score(features: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        return _score_group(features, nodes, carried)
+    def score(features: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        return _score_group(features, models, carried)
 
-    nodes = model_nodes(models)
-    return (rows.groupBy("symbol").cogroup(nodes.groupBy("symbol"))
+    return (rows.groupBy("symbol").cogroup(model_arrays(models).groupBy("symbol"))
             .applyInPandas(score, schema))
 
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidecast.config import DEFAULT_GENERATED_AT, HORIZONS, QUANTILES, QUANTILE_SUFFIX
+from tidecast.config import DEFAULT_GENERATED_AT, FEATURES, HORIZONS, QUANTILES, QUANTILE_SUFFIX
+from tidecast.operators import features as feat
 from tidecast.operators import forecast_log as fl
-from tidecast.operators import models, reports
+from tidecast.operators import models, reports, scoring
 from tidecast.operators.ingest import all_event_dates, clean_bars
+from tidecast.plans import features as fjobs
 from tidecast.plans import models as mjobs
 from tidecast.plans.inputs import CLEAN_BARS_SQL
 from tidecast.plans.models import LOADED_SETS_SQL, SCORE_SAVED_MODELS_SQL
-from tidecast.schemas import LOG_COLUMNS
+from tidecast.schemas import FORECAST_LOG, LOG_COLUMNS
 from tidecast.sources import snapshots, tables
 
 
@@ -36,6 +39,26 @@ def forecast_log_upsert(spark: SparkSession, data_dir: str,
     return snapshots.written(merged, "forecast-log", log_root)
 
 
+def missed_run_backfill(spark: SparkSession, data_dir: str, generated_at=DEFAULT_GENERATED_AT,
+                        log_root: str | None = None) -> DataFrame:
+    """The log with a record for every trading day that had no run, written as a new snapshot.
+
+    A ticker's missed days are those with a bar, after its loaded models were trained,
+    that the log lacks.  Each is forecast from the bars up to that day alone.
+    """
+    old = tables.forecast_log(spark, data_dir) if log_root is None else snapshots.read_latest(
+        spark, log_root, FORECAST_LOG, tables.forecast_log(spark, data_dir))
+    loaded = mjobs.loaded_models(spark, data_dir)
+    through = loaded.groupBy("symbol").agg(F.max("trained_through").alias("trained_through"))
+    logged = old.select("symbol", F.col("as_of_close_date").alias("date")).distinct()
+    bars, context, events = fjobs.inputs(spark, data_dir)
+    days = (feat.as_of_each_day(feat.feature_matrix(bars, context, events), bars, context)
+            .join(through, "symbol").where("date > trained_through").join(logged, ["symbol", "date"], "left_anti"))
+    missed = days.select("symbol", F.col("date").alias("as_of_date"), F.col("close").alias("last_close"), *FEATURES)
+    records = fl.log_records(scoring.forecast(missed, loaded), generated_at)
+    return snapshots.written(fl.compact(old).unionByName(records), "forecast-log", log_root)
+
+
 def forecast_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the compacted log as CSV text with dotted quantile names and read it back.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidecast.config import DEFAULT_KNOWN_AT, DEFAULT_LOOKAHEAD_END, FEATURES, HORIZONS
 from tidecast.operators import features as feat
 from tidecast.operators import models, profiles, scoring
+from tidecast.operators.explain import explain
 from tidecast.operators.ingest import clean_bars
 from tidecast.plans import features as fjobs
 from tidecast.plans.features import LATEST_FEATURE_ROW_SQL, TRAINING_WINDOW_SQL, FEATURE_MATRIX_SQL
@@ -273,3 +274,10 @@ SELECT symbol, d AS date,
        max(q50) FILTER (WHERE horizon = 't5') AS q50_t5, max(q90) FILTER (WHERE horizon = 't5') AS q90_t5
 FROM pv GROUP BY symbol, d
 """
+
+
+def forecast_explanation(spark: SparkSession, data_dir: str, years=3) -> DataFrame:
+    """How much each feature moves a ticker's point forecasts away from its average over the last ``years``."""
+    fm = snapshots.written(fjobs.features_of(spark, data_dir), "features")
+    window = feat.training_window(feat.training_rows(fm), years)
+    return explain(feat.latest_rows(fm), window, loaded_models(spark, data_dir))
