@@ -5,11 +5,10 @@ import os
 import pytest
 
 from tests.compare import sorted_rows
-from tidecast import schemas
 from tidecast.plans import features as fjobs
 from tidecast.plans import inputs, log, streams
 from tidecast.sources import tables
-from tidecast.streaming import tables as versioned
+from tidecast.streaming import tables as batches
 
 
 def rows(df):
@@ -23,60 +22,72 @@ def split_feed(spark, data_dir, name, out, parts):
     return [os.path.join(out, f"part{i}") for i in range(parts)]
 
 
+def arrive(piece, feed):
+    """A file of a feed's next part arrives in its folder."""
+    os.makedirs(feed, exist_ok=True)
+    for f in os.listdir(piece):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(piece, f), os.path.join(feed, f"{os.path.basename(piece)}-{f}"))
+
+
+def crash_once(monkeypatch, at):
+    """Make the ``at``-th write of a batch's results fail after it has left rows behind."""
+    write, calls = batches.write_batch, []
+
+    def failing(rows, path, batch_id):
+        calls.append(path)
+        write(rows, path, batch_id)
+        if len(calls) == at:
+            raise RuntimeError("made-up crash after a write")
+
+    monkeypatch.setattr(batches, "write_batch", failing)
+
+
 def test_bar_stream_matches_batch_across_batches_and_restart(spark, odd_dir, scratch):
-    feed = os.path.join(scratch, "feed")
-    os.makedirs(feed)
-    pieces = split_feed(spark, odd_dir, "bar_feed", os.path.join(scratch, "pieces"), 3)
-    bars, ckpt = os.path.join(scratch, "bars"), os.path.join(scratch, "ckpt")
-    for i, piece in enumerate(pieces):
-        # a new file arrives, then the job runs (and stops) again: a restart per batch
-        for f in os.listdir(piece):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(piece, f), os.path.join(feed, f"p{i}-{f}"))
+    feed, bars, ckpt = (os.path.join(scratch, n) for n in ("feed", "bars", "ckpt"))
+    for piece in split_feed(spark, odd_dir, "bar_feed", os.path.join(scratch, "pieces"), 3):
+        arrive(piece, feed)
         streams.stream_bars(spark, feed, bars, ckpt, max_files=1)
-    got = versioned.read(spark, bars, schemas.CLEAN_BARS)
-    assert rows(got) == rows(inputs.bar_ingest(spark, odd_dir))
+    got = rows(streams.read_bars(spark, bars))
+    assert got == rows(inputs.bar_ingest(spark, odd_dir))
     streams.stream_bars(spark, feed, bars, ckpt, max_files=1)
-    assert rows(versioned.read(spark, bars, schemas.CLEAN_BARS)) == rows(got)
+    assert rows(streams.read_bars(spark, bars)) == got
 
 
-def test_feature_stream_resumes_after_a_crash_between_batches(spark, odd_dir, scratch):
-    pieces = split_feed(spark, odd_dir, "bar_feed", os.path.join(scratch, "pieces"), 3)
-    feed, bars, features, ckpt = (os.path.join(scratch, n) for n in ("feed", "bars", "features", "ckpt"))
-    os.makedirs(feed)
-    for i, piece in enumerate(pieces):
-        for k, f in enumerate(f for f in os.listdir(piece) if f.endswith(".parquet")):
-            os.link(os.path.join(piece, f), os.path.join(feed, f"p{i}-{k}.parquet"))
-    calls = []
+def test_event_stream_matches_batch_after_a_crash(spark, odd_dir, scratch, monkeypatch):
+    feed, events, ckpt = (os.path.join(scratch, n) for n in ("feed", "events", "ckpt"))
+    for piece in split_feed(spark, odd_dir, "earnings_calendar", os.path.join(scratch, "pieces"), 3):
+        arrive(piece, feed)
+    crash_once(monkeypatch, 2)
+    with pytest.raises(Exception, match="made-up crash"):
+        streams.stream_event_dates(spark, feed, events, ckpt, max_files=1)
+    streams.stream_event_dates(spark, feed, events, ckpt, max_files=1)
+    assert rows(streams.read_event_dates(spark, events)) == rows(inputs.earnings_ingest(spark, odd_dir))
 
-    def after(bars_path, batch):
-        calls.append(1)
-        if len(calls) == 2:
-            raise RuntimeError("made-up crash after the bars were stored")
-        streams.refresh_features(spark, odd_dir, bars_path, features, batch)
 
+def test_feature_stream_resumes_after_a_crash(spark, odd_dir, scratch, monkeypatch):
+    feed = os.path.join(scratch, "feed")
+    for piece in split_feed(spark, odd_dir, "bar_feed", os.path.join(scratch, "pieces"), 3):
+        arrive(piece, feed)
+    crash_once(monkeypatch, 3)
     with pytest.raises(Exception, match="made-up crash"):
-        streams.stream_bars(spark, feed, bars, ckpt, max_files=1, on_batch=after)
-    streams.stream_bars(spark, feed, bars, ckpt, max_files=1, on_batch=after)
-    assert len(calls) > 3
-    assert rows(versioned.read(spark, bars, schemas.CLEAN_BARS)) == rows(inputs.bar_ingest(spark, odd_dir))
-    got = versioned.read(spark, features, schemas.FEATURE_MATRIX)
+        streams.stream_features(spark, odd_dir, feed, f"{scratch}/out", max_files=1)
+    got = streams.stream_features(spark, odd_dir, feed, f"{scratch}/out", max_files=1)
     assert rows(got) == rows(fjobs.feature_matrix(spark, odd_dir))
 
 
-def test_event_stream_matches_batch(spark, odd_dir, scratch):
-    feed = os.path.join(scratch, "cal")
-    split = split_feed(spark, odd_dir, "earnings_calendar", feed, 2)
-    out, ckpt = os.path.join(scratch, "events"), os.path.join(scratch, "ckpt")
-    for p in split:
-        streams.stream_event_dates(spark, p, out, ckpt + os.path.basename(p))
-    got = versioned.read(spark, out, streams.EVENT_DATES)
-    assert rows(got) == rows(inputs.earnings_ingest(spark, odd_dir))
-
-
-def test_feature_stream_equals_feature_matrix(spark, sf_small, scratch):
-    got = streams.feature_refresh_incremental(spark, sf_small, os.path.join(scratch, "f"))
-    assert rows(got) == rows(fjobs.feature_matrix(spark, sf_small))
+def test_forecast_stream_of_several_batches_equals_upsert(spark, odd_dir, scratch, monkeypatch):
+    """Each batch holds all bars of some tickers, so every ticker is forecast once from all its bars."""
+    table = spark.read.parquet(tables.table_path(odd_dir, "bar_feed"))
+    for k in range(3):
+        part = table.where(f"pmod(crc32(upper(trim(symbol))), 3) = {k}").coalesce(1)
+        part.write.parquet(f"{scratch}/pieces/part{k}")
+        arrive(f"{scratch}/pieces/part{k}", f"{scratch}/feed")
+    crash_once(monkeypatch, 4)
+    with pytest.raises(Exception, match="made-up crash"):
+        streams.stream_forecasts(spark, odd_dir, f"{scratch}/feed", f"{scratch}/out", max_files=1)
+    got = streams.stream_forecasts(spark, odd_dir, f"{scratch}/feed", f"{scratch}/out", max_files=1)
+    assert rows(got) == rows(log.forecast_log_upsert(spark, odd_dir))
 
 
 def test_incremental_forecast_equals_upsert(spark, sf_small, scratch):

@@ -9,7 +9,7 @@ dates, and map-side partial aggregation removes repeats before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.config import MARKET_SERIES, VOL_INDEX_SERIES
@@ -100,13 +100,15 @@ def all_event_dates(calendar: DataFrame, known_at=None) -> DataFrame:
                        F.to_date("earnings_at").alias("event_date")).distinct()
 
 
+def latest_dates(dates: DataFrame, limit: int = 60) -> DataFrame:
+    """The ``limit`` latest rows of each symbol; ``dates`` holds distinct ``(symbol, event_date)`` rows."""
+    w = Window.partitionBy("symbol").orderBy(F.desc("event_date"))
+    return dates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit).drop("_rank")
+
+
 def event_dates(calendar: DataFrame, limit: int = 60, known_at=None) -> DataFrame:
     """The ``limit`` latest distinct event dates per symbol, future ones included."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("symbol").orderBy(F.desc("event_date"))
-    return (all_event_dates(calendar, known_at)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= limit).drop("_rank"))
+    return latest_dates(all_event_dates(calendar, known_at), limit)
 
 
 def symbol_spellings(bar_feed: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Each job reads a feed with ``readStream`` and a declared schema, runs
 ``foreachBatch`` with ``trigger(availableNow=True)`` (process what is there,
 then stop), and keeps its progress in a checkpoint folder, so a restart
-resumes after the last finished micro-batch.  Every per-batch merge is
-idempotent, so a micro-batch replayed after a failure changes nothing.
+resumes after the last finished micro-batch.  A micro-batch writes a folder of its
+own, which a replay after a failure overwrites.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tidecast.operators import ingest, models, scoring
 from tidecast.plans import features as fjobs
 from tidecast.schemas import FORECAST_LOG
 from tidecast.sources import snapshots, tables
-from tidecast.streaming import tables as versioned
+from tidecast.streaming import tables as batches
 
 EVENT_DATES = schemas._fields(("symbol", schemas.StringType()),
                               ("event_date", schemas.DateType()))
@@ -46,48 +46,45 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
         raise query.exception()
 
 
-def merge_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored clean bars merged with raw rows: the newest delivery wins, ties merge by maximum."""
-    return ingest.clean_bars(stored.unionByName(batch.select(*schemas.BAR_FEED.fieldNames())))
+def read_bars(spark: SparkSession, bars_path: str, symbols: DataFrame | None = None) -> DataFrame:
+    """The clean bars so far, of all symbols or of those in ``symbols``: the newest delivery wins, ties merge by maximum."""
+    rows = batches.read_batches(spark, bars_path, schemas.CLEAN_BARS).drop(batches.BATCH)
+    if symbols is not None:
+        rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return ingest.clean_bars(rows)
 
 
 def stream_bars(spark: SparkSession, feed_path: str, bars_path: str, checkpoint: str,
                 max_files: int | None = None, on_batch=None) -> None:
-    """Keep the clean bars table at ``bars_path`` current from the bar feed at ``feed_path``.
+    """Keep the clean bars under ``bars_path`` current from the bar feed at ``feed_path``.
 
-    ``on_batch(bars_path, batch)`` runs after each batch's upsert, with the
-    batch's raw rows.
+    ``on_batch(bars_path, bars, batch_id)`` runs after each batch's bars are stored.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tidy = ingest.tidy_bars(batch).persist()
+        bars = ingest.clean_bars(batch).persist()
         try:
-            versioned.upsert(tidy, bars_path, schemas.CLEAN_BARS, merge_bars)
+            batches.write_batch(bars, bars_path, batch_id)
             if on_batch is not None:
-                on_batch(bars_path, tidy)
+                on_batch(bars_path, bars, batch_id)
         finally:
-            tidy.unpersist()
+            bars.unpersist()
 
     _run(_stream(spark, feed_path, schemas.BAR_FEED, max_files), handle, checkpoint)
 
 
+def read_event_dates(spark: SparkSession, events_path: str, limit: int = 60) -> DataFrame:
+    """The ``limit`` latest distinct event dates of each symbol so far."""
+    return ingest.latest_dates(batches.read_batches(spark, events_path, EVENT_DATES).drop(batches.BATCH).distinct(), limit)
+
+
 def stream_event_dates(spark: SparkSession, calendar_path: str, events_path: str,
                        checkpoint: str, limit: int = 60, max_files: int | None = None) -> None:
-    """Keep the event-date table (the ``limit`` latest per symbol) current from the calendar.
+    """Keep the event dates under ``events_path`` current from the calendar.
 
-    The latest ``limit`` dates of old and new rows together are the latest
-    ``limit`` of the stored ones and the new ones, so storing only those is exact.
+    Only a batch's ``limit`` latest dates of a symbol can be among its latest of all.
     """
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        from pyspark.sql import Window
-        fresh = batch.select(F.upper(F.trim("symbol")).alias("symbol"),
-                             F.to_date("earnings_at").alias("event_date"))
-        both = stored.unionByName(fresh).distinct()
-        w = Window.partitionBy("symbol").orderBy(F.desc("event_date"))
-        return both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit).drop("_r")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tidy = batch.withColumn("symbol", F.upper(F.trim("symbol")))
-        versioned.upsert(tidy, events_path, EVENT_DATES, merge)
+        batches.write_batch(ingest.event_dates(batch, limit), events_path, batch_id)
 
     _run(_stream(spark, calendar_path, schemas.EARNINGS_CALENDAR, max_files), handle, checkpoint)
 
@@ -97,74 +94,68 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def bar_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the bar feed into a clean bars table by upserts; returns the final table."""
+    """Stream the bar feed into a clean bars table; returns the final table."""
     root = _folders(spark, "bar-stream", out_dir)
-    stream_bars(spark, tables.table_path(data_dir, "bar_feed"), f"{root}/bars",
-                f"{root}/checkpoint")
-    return versioned.read(spark, f"{root}/bars", schemas.CLEAN_BARS)
+    stream_bars(spark, tables.table_path(data_dir, "bar_feed"), f"{root}/bars", f"{root}/checkpoint")
+    return read_bars(spark, f"{root}/bars")
 
 
-def earnings_stream_ingest(spark: SparkSession, data_dir: str,
-                           out_dir: str | None = None) -> DataFrame:
+def earnings_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the earnings calendar into the event-date table; returns the final table."""
     root = _folders(spark, "event-stream", out_dir)
-    stream_event_dates(spark, tables.table_path(data_dir, "earnings_calendar"),
-                       f"{root}/events", f"{root}/checkpoint")
-    return versioned.read(spark, f"{root}/events", EVENT_DATES)
+    stream_event_dates(spark, tables.table_path(data_dir, "earnings_calendar"), f"{root}/events", f"{root}/checkpoint")
+    return read_event_dates(spark, f"{root}/events")
 
 
-def refresh_features(spark: SparkSession, data_dir: str, bars_path: str, features_path: str,
-                     batch: DataFrame) -> None:
-    """Recompute the features of the symbols a batch touched, from their whole history.
+def touched_features(spark: SparkSession, data_dir: str, bars_path: str, batch: DataFrame) -> DataFrame:
+    """The features of the symbols in a batch, from their whole history.
 
-    Only symbols with new or revised bars can change; their rows are
-    rebuilt whole, because forward filling and targets reach back and
-    forward without a fixed bound.
+    Only symbols with new or revised bars can change; their rows are rebuilt whole,
+    because forward filling and targets reach back and forward without a fixed bound.
     """
-    bars = versioned.read(spark, bars_path, schemas.CLEAN_BARS, batch)
     _, ctx, events = fjobs.inputs(spark, data_dir)
+    return feat.feature_matrix(read_bars(spark, bars_path, batch), ctx, events)
+
+
+def read_features(spark: SparkSession, features_path: str) -> DataFrame:
+    """The current feature table: each symbol's rows of the last batch that touched it."""
+    return batches.newest(batches.read_batches(spark, features_path, schemas.FEATURE_MATRIX), "symbol")
 
-    def merge(stored: DataFrame, _batch: DataFrame) -> DataFrame:
-        return feat.feature_matrix(bars, ctx, events)
 
-    versioned.upsert(batch.select("symbol").distinct(), features_path, schemas.FEATURE_MATRIX, merge)
+def stream_features(spark: SparkSession, data_dir: str, feed_path: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Keep the bars and features under ``root`` current from the feed; returns the feature table."""
+    def after(bars_path: str, batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(touched_features(spark, data_dir, bars_path, batch), f"{root}/features", batch_id)
 
+    stream_bars(spark, feed_path, f"{root}/bars", f"{root}/checkpoint", max_files, after)
+    return read_features(spark, f"{root}/features")
 
-def feature_refresh_incremental(spark: SparkSession, data_dir: str,
-                                out_dir: str | None = None) -> DataFrame:
+
+def feature_refresh_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the feature table current as bars stream in; returns the final feature table."""
-    root = _folders(spark, "feature-stream", out_dir)
+    return stream_features(spark, data_dir, tables.table_path(data_dir, "bar_feed"),
+                           _folders(spark, "feature-stream", out_dir))
 
-    def after(bars_path: str, batch: DataFrame) -> None:
-        refresh_features(spark, data_dir, bars_path, f"{root}/features", batch)
 
-    stream_bars(spark, tables.table_path(data_dir, "bar_feed"), f"{root}/bars",
-                f"{root}/checkpoint", on_batch=after)
-    return versioned.read(spark, f"{root}/features", schemas.FEATURE_MATRIX)
+def stream_forecasts(spark: SparkSession, data_dir: str, feed_path: str, root: str, max_files: int | None = None,
+                     generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
+    """Forecast the tickers that each batch of bars touches with their saved models; returns the merged log.
 
+    A batch writes its own records alone.  Of several for one ticker and day the
+    last batch's counts, and replaces the old log's.
+    """
+    def after(bars_path: str, batch: DataFrame, batch_id: int) -> None:
+        latest = feat.latest_rows(touched_features(spark, data_dir, bars_path, batch))
+        forecasts = scoring.forecast(latest, models.load(tables.model_store(spark, data_dir)))
+        batches.write_batch(fl.log_records(forecasts, generated_at), f"{root}/records", batch_id)
 
-def forecast_touched(spark: SparkSession, data_dir: str, bars_path: str, log_root: str,
-                     batch: DataFrame, generated_at=DEFAULT_GENERATED_AT) -> None:
-    """Re-forecast the symbols of a batch with their saved models and merge into the log."""
-    bars = versioned.read(spark, bars_path, schemas.CLEAN_BARS, batch)
-    _, ctx, events = fjobs.inputs(spark, data_dir)
-    latest = feat.latest_rows(feat.feature_matrix(bars, ctx, events))
-    loaded = models.load(tables.model_store(spark, data_dir))
-    records = fl.log_records(scoring.forecast(latest, loaded), generated_at)
-    current = snapshots.read_latest(spark, log_root, FORECAST_LOG,
-                                    tables.forecast_log(spark, data_dir))
-    snapshots.write_snapshot(fl.upsert(current, records), log_root)
+    stream_bars(spark, feed_path, f"{root}/bars", f"{root}/checkpoint", max_files, after)
+    records = batches.newest(batches.read_batches(spark, f"{root}/records", FORECAST_LOG), *fl.LOG_KEY)
+    return fl.upsert(tables.forecast_log(spark, data_dir), records)
 
 
 def incremental_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
     """Streaming daily run: re-forecast touched tickers per batch and merge into the log."""
-    root = _folders(spark, "forecast-stream", out_dir)
-    log_root = f"{root}/log"
-
-    def after(bars_path: str, batch: DataFrame) -> None:
-        forecast_touched(spark, data_dir, bars_path, log_root, batch, generated_at)
-
-    stream_bars(spark, tables.table_path(data_dir, "bar_feed"), f"{root}/bars",
-                f"{root}/checkpoint", on_batch=after)
-    return snapshots.read_latest(spark, log_root, FORECAST_LOG, tables.forecast_log(spark, data_dir))
+    return stream_forecasts(spark, data_dir, tables.table_path(data_dir, "bar_feed"),
+                            _folders(spark, "forecast-stream", out_dir), generated_at=generated_at)

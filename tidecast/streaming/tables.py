@@ -1,46 +1,34 @@
-"""Tables that a stream upserts into, one version for each micro-batch.
+"""Tables that a stream adds to: one folder for each micro-batch, named by its number.
 
-A micro-batch writes all rows of the symbols it touches, and of no others, as a
-new version; a symbol's rows are those of the newest version that holds it.  A
-version appears whole or not at all, and none is ever changed.  So a crash
-loses nothing, readers need not wait, and since every merge here gives the same
-rows when it is repeated, a micro-batch replayed after a failure changes nothing.
+A micro-batch that is replayed after a failure has the same number and overwrites
+its own folder, so nothing is counted twice.  What the rows of several batches amount
+to is for the reader to say.  The numbers come from the stream's checkpoint: a stream
+that starts afresh, without its old checkpoint, needs a new table folder too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tidecast.sources import snapshots
 
-#: The partition column that numbers the versions.
-VERSION = snapshots.PREFIX.rstrip("=")
-
-
-def read(spark: SparkSession, path: str, schema, symbols: DataFrame | None = None) -> DataFrame:
-    """The table's current rows, of all symbols or of those in ``symbols``; empty if it does not exist yet."""
-    found = [snapshots.snapshot_path(path, v) for v in snapshots.versions(spark, path)]
-    if not found:
-        return spark.createDataFrame([], schema)
-    rows = (spark.read.schema(StructType([*schema.fields]).add(VERSION, LongType()))
-            .option("basePath", path).parquet(*found))
-    if symbols is not None:
-        rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    if len(found) > 1:
-        newest = rows.groupBy("symbol").agg(F.max(VERSION).alias(VERSION))
-        rows = rows.join(newest, ["symbol", VERSION], "left_semi")
-    return rows.select(*schema.fieldNames())
-
-
-def upsert(batch: DataFrame, path: str, schema, merge) -> None:
-    """Merge ``batch`` into the table at ``path``, rewriting only the symbols it touches.
-
-    ``merge(stored, batch)`` returns all new rows of those symbols; ``stored``
-    holds their current rows.
-    """
-    if batch.isEmpty():
-        return
-    stored = read(batch.sparkSession, path, schema, batch)
-    snapshots.write_snapshot(merge(stored, batch).select(*schema.fieldNames()), path)
+BATCH = "batch"
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of all batches with their number as ``batch``; empty if there are none yet."""
+    numbered = StructType([*schema.fields]).add(BATCH, LongType())
+    folder, fs = snapshots._fs(spark, path)
+    return spark.read.schema(numbered).parquet(path) if fs.exists(folder) else spark.createDataFrame([], numbered)
+
+
+def newest(rows: DataFrame, *key: str) -> DataFrame:
+    """For each key, all its rows of the last batch that has any."""
+    last = F.max(BATCH).over(Window.partitionBy(*key))
+    return rows.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
