@@ -8,6 +8,7 @@ from tidecast.plans import inputs
 
 CASES = [
     (inputs.bar_ingest, inputs.CLEAN_BARS_SQL),
+    (inputs.price_repair, inputs.PRICE_REPAIR_SQL),
     (inputs.context_ingest, inputs.CLEAN_CONTEXT_SQL),
     (inputs.context_wide, inputs.CONTEXT_WIDE_SQL),
     (inputs.earnings_ingest, inputs.EVENT_DATES_SQL),

@@ -17,6 +17,7 @@ CASES = [
     (jobs.current_forecasts, jobs.CURRENT_FORECASTS_SQL),
     (jobs.revised_input_forecasts, jobs.REVISED_INPUT_FORECASTS_SQL),
     (jobs.earnings_reaction, jobs.EARNINGS_REACTION_SQL),
+    (jobs.forecast_dashboard, jobs.FORECAST_DASHBOARD_SQL),
     (jobs.symbol_status, jobs.SYMBOL_STATUS_SQL),
 ]
 

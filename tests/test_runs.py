@@ -85,3 +85,17 @@ def test_export_has_one_header_line(spark, odd_dir, scratch):
     lines = [line for f in sorted(glob.glob(f"{scratch}/csv/*.csv")) for line in open(f)]
     assert lines[0].startswith("symbol,date_generated,") and sum("date_generated" in line for line in lines) == 1
     assert rows(fl.read_csv(spark, f"{scratch}/csv")) == rows(ljobs.forecast_log_compact(spark, odd_dir))
+
+
+def test_first_run_from_feeds_alone_can_be_repeated(spark, odd_dir, scratch):
+    folders = {"log_root": f"{scratch}/log", "store_root": f"{scratch}/store", "trees": 2}
+    first = runs.first_daily_run(spark, odd_dir, **folders)
+    logged = first.select("symbol")
+    assert first.count() == logged.distinct().count() > 0
+    saved = spark.read.parquet(snapshots.latest_path(spark, f"{scratch}/store"))
+    assert saved.count() == 8 * logged.count()
+    failing = spark.read.parquet(snapshots.latest_path(spark, f"{scratch}/log-checks")).where("not ok").select("symbol")
+    assert failing.join(logged, "symbol", "left_semi").count() == 0
+    again = runs.first_daily_run(spark, odd_dir, **folders)
+    assert rows(again) == rows(first)
+    assert spark.read.parquet(snapshots.latest_path(spark, f"{scratch}/store")).count() == 0

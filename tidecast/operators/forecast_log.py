@@ -178,6 +178,26 @@ def current(compacted: DataFrame) -> DataFrame:
     return newest(compacted, ["symbol"], ["as_of_close_date"]).select(*cols)
 
 
+def dashboard(compacted: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per logged ticker and day its close and, for each horizon, the newest forecast made for that day.
+
+    Days without a bar appear if they were forecast.
+    """
+    def rows(df, date, **own):
+        return df.select("symbol", F.col(date).alias("date"), *[
+            own.get(c, F.lit(None).cast(t)).alias(c) for c, t in (("close", "double"), *((h, made) for h, _ in HORIZONS))])
+
+    made = "struct<made: date, price: double, lo: double, hi: double>"
+    parts = rows(bars.join(compacted.select("symbol").distinct(), "symbol", "left_semi"), "date", close=F.col("close"))
+    for h, _ in HORIZONS:
+        forecast = F.struct(F.col("as_of_close_date").alias("made"), F.col(f"pred_price_{h}").alias("price"),
+                            F.col(f"q_price_{h}_p10").alias("lo"), F.col(f"q_price_{h}_p90").alias("hi"))
+        parts = parts.unionByName(rows(compacted.where(F.col(f"pred_for_{h}").isNotNull()), f"pred_for_{h}", **{h: forecast}))
+    days = parts.groupBy("symbol", "date").agg(F.max("close").alias("close"), *[F.max(h).alias(h) for h, _ in HORIZONS])
+    return days.select("symbol", "date", "close", *[
+        F.col(f"{h}.{c}").alias(f"{c}_{h}") for h, _ in HORIZONS for c in ("made", "price", "lo", "hi")])
+
+
 def revised_inputs(compacted: DataFrame, bars: DataFrame) -> DataFrame:
     """Logged forecasts whose last close differs from the final clean close of their bar."""
     b = bars.select("symbol", F.col("date").alias("as_of_close_date"),

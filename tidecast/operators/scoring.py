@@ -61,7 +61,13 @@ def node_arrays(model) -> dict[str, np.ndarray]:
             **{c: np.asarray(getattr(model, c), dtype=kind) for c, kind in types.items()}}
 
 
-def _score_group(rows: pd.DataFrame, models: pd.DataFrame, carried=()) -> pd.DataFrame:
+def scores_schema(carried=()) -> StructType:
+    """The columns of scores, with those of the feature rows that are ``carried`` along as doubles."""
+    return StructType([*SCORES.fields, *[StructField(c, DoubleType()) for c in carried]])
+
+
+def score_group(rows: pd.DataFrame, models: pd.DataFrame, carried=()) -> pd.DataFrame:
+    """The values of ``models``, rows of :func:`model_arrays`, for every feature row and horizon."""
     if rows.empty or models.empty:
         return pd.DataFrame({c: pd.Series(dtype=object) for c in (*SCORES.fieldNames(), *carried)})
     X = rows[list(FEATURES)].astype(float).to_numpy()
@@ -86,13 +92,12 @@ def score_rows(features: DataFrame, models: DataFrame, carried=()) -> DataFrame:
     """
     ship_package(features.sparkSession)
     rows = features.select("symbol", "date", *FEATURES, *carried)
-    schema = StructType([*SCORES.fields, *[StructField(c, DoubleType()) for c in carried]])
 
     def score(features: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-        return _score_group(features, models, carried)
+        return score_group(features, models, carried)
 
     return (rows.groupBy("symbol").cogroup(model_arrays(models).groupBy("symbol"))
-            .applyInPandas(score, schema))
+            .applyInPandas(score, scores_schema(carried)))
 
 
 def forecast(latest: DataFrame, models: DataFrame) -> DataFrame:
@@ -100,14 +105,17 @@ def forecast(latest: DataFrame, models: DataFrame) -> DataFrame:
 
     Each price is ``last_close * exp(return)``; quantiles are not reordered.
     """
-    s = score_rows(latest.withColumnRenamed("as_of_date", "date"), models, ("last_close",))
+    return with_prices(score_rows(latest.withColumnRenamed("as_of_date", "date"), models, ("last_close",)))
+
 
+def with_prices(scores: DataFrame, *others) -> DataFrame:
+    """Scores that carry ``last_close`` as forecasts; columns ``others`` follow it."""
     def price(c):
         return F.col("last_close") * F.exp(F.col(c))
 
-    cols = ["symbol", "horizon", F.col("date").alias("as_of_date"), "last_close",
+    cols = ["symbol", "horizon", F.col("date").alias("as_of_date"), "last_close", *others,
             F.col("pred").alias("pred_ret"), price("pred").alias("pred_price")]
     for q, c in QUANTILE_COLUMNS.items():
         tag = str(q).replace(".", "_")
         cols += [F.col(c).alias(f"q_ret_{tag}"), price(c).alias(f"q_price_{tag}")]
-    return s.select(*cols)
+    return scores.select(*cols)

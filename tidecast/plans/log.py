@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidecast.config import DEFAULT_GENERATED_AT, FEATURES, HORIZONS, QUANTILES, QUANTILE_SUFFIX
 from tidecast.operators import features as feat
 from tidecast.operators import forecast_log as fl
-from tidecast.operators import models, reports, scoring
+from tidecast.operators import models, reports, scoring, skill
 from tidecast.operators.ingest import all_event_dates, clean_bars
 from tidecast.plans import features as fjobs
 from tidecast.plans import models as mjobs
@@ -106,6 +106,24 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.realised_accuracy(backfilled(spark, data_dir))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tickers' logged forecasts beat a forecast of no change by more than luck."""
+    return skill.forecast_skill(backfilled(spark, data_dir))
+
+
+def forecast_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Closes and the forecasts made for each day, written with one folder for each ticker.
+
+    The folders are named by the column ``ticker``; a reader that filters on it opens
+    that ticker's files alone.
+    """
+    rows = fl.dashboard(forecast_log_compact(spark, data_dir), clean_bars(tables.bar_feed(spark, data_dir)))
+    path = out_dir or snapshots.new_folder(spark, "dashboard")
+    (rows.withColumn("ticker", F.col("symbol")).repartition("ticker").sortWithinPartitions("ticker", "date")
+     .write.partitionBy("ticker").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest forecast record."""
     return fl.current(forecast_log_compact(spark, data_dir))
@@ -278,3 +296,18 @@ SELECT n.symbol, (SELECT max(date) FROM b WHERE b.symbol = n.symbol) AS last_bar
        (SELECT max(as_of_close_date) FROM forecast_log f WHERE upper(trim(f.symbol)) = n.symbol) AS last_forecast
 FROM names n LEFT JOIN ev USING (symbol)
 """
+
+FORECAST_DASHBOARD_SQL = f"""
+WITH l AS ({FORECAST_LOG_COMPACT_SQL}), b AS ({CLEAN_BARS_SQL}),
+f1 AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY symbol, pred_for_t1 ORDER BY as_of_close_date DESC) = 1),
+f5 AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY symbol, pred_for_t5 ORDER BY as_of_close_date DESC) = 1),
+d AS (SELECT symbol, date FROM b WHERE symbol IN (SELECT symbol FROM l)
+      UNION SELECT symbol, pred_for_t1 FROM l UNION SELECT symbol, pred_for_t5 FROM l)
+SELECT d.symbol, d.date, b.close,
+       f1.as_of_close_date AS made_t1, f1.pred_price_t1 AS price_t1, f1.q_price_t1_p10 AS lo_t1, f1.q_price_t1_p90 AS hi_t1,
+       f5.as_of_close_date AS made_t5, f5.pred_price_t5 AS price_t5, f5.q_price_t5_p10 AS lo_t5, f5.q_price_t5_p90 AS hi_t5
+FROM d LEFT JOIN b USING (symbol, date)
+LEFT JOIN f1 ON f1.symbol = d.symbol AND f1.pred_for_t1 = d.date
+LEFT JOIN f5 ON f5.symbol = d.symbol AND f5.pred_for_t5 = d.date
+WHERE d.date IS NOT NULL
+"""
