@@ -37,6 +37,10 @@ def test_scoring_reads_the_bars_once(spark, odd_dir):
     assert len([line for line in text.split("\n") if "FileScan" in line and "bar_feed" in line]) == 1
 
 
+def test_feature_drift_makes_no_row_for_each_value(spark, odd_dir):
+    assert "explode(array(" not in plan_text(models.feature_drift(spark, odd_dir))
+
+
 def test_symbols_do_not_affect_each_other(spark, odd_dir):
     bars, ctx, events = fjobs.inputs(spark, odd_dir)
     some = [r.symbol for r in bars.select("symbol").distinct().orderBy("symbol").limit(3).collect()]
