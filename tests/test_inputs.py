@@ -4,7 +4,9 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import duck
+from tidecast.operators.ingest import clean_bars
 from tidecast.plans import inputs
+from tidecast.sources import tables
 
 CASES = [
     (inputs.bar_ingest, inputs.CLEAN_BARS_SQL),
@@ -25,3 +27,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_bars_are_cleaned_with_one_shuffle(spark, odd_dir):
+    bars = clean_bars(tables.bar_feed(spark, odd_dir))
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -17,6 +17,7 @@ from tidecast.config import DEFAULT_GENERATED_AT
 from tidecast.operators import features as feat
 from tidecast.operators import forecast_log as fl
 from tidecast.operators import ingest, models, scoring
+from tidecast.operators.joins import join_small
 from tidecast.plans import features as fjobs
 from tidecast.schemas import FORECAST_LOG
 from tidecast.sources import snapshots, tables
@@ -50,7 +51,7 @@ def read_bars(spark: SparkSession, bars_path: str, symbols: DataFrame | None = N
     """The clean bars so far, of all symbols or of those in ``symbols``: the newest delivery wins, ties merge by maximum."""
     rows = batches.read_batches(spark, bars_path, schemas.CLEAN_BARS).drop(batches.BATCH)
     if symbols is not None:
-        rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+        rows = join_small(rows, symbols.select("symbol").distinct(), "symbol", "left_semi")
     return ingest.clean_bars(rows)
 
 
@@ -107,25 +108,25 @@ def earnings_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_event_dates(spark, f"{root}/events")
 
 
-def touched_features(spark: SparkSession, data_dir: str, bars_path: str, batch: DataFrame) -> DataFrame:
-    """The features of the symbols in a batch, from their whole history.
+def touched_features(spark: SparkSession, data_dir: str, bars_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The features of the symbols in a batch, from their whole history.  The first batch is all there is of it.
 
     Only symbols with new or revised bars can change; their rows are rebuilt whole,
     because forward filling and targets reach back and forward without a fixed bound.
     """
     _, ctx, events = fjobs.inputs(spark, data_dir)
-    return feat.feature_matrix(read_bars(spark, bars_path, batch), ctx, events)
+    return feat.feature_matrix(read_bars(spark, bars_path, batch) if batch_id else batch, ctx, events)
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
     """The current feature table: each symbol's rows of the last batch that touched it."""
-    return batches.newest(batches.read_batches(spark, features_path, schemas.FEATURE_MATRIX), "symbol")
+    return batches.newest_of_few(batches.read_batches(spark, features_path, schemas.FEATURE_MATRIX), "symbol")
 
 
 def stream_features(spark: SparkSession, data_dir: str, feed_path: str, root: str, max_files: int | None = None) -> DataFrame:
     """Keep the bars and features under ``root`` current from the feed; returns the feature table."""
     def after(bars_path: str, batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(touched_features(spark, data_dir, bars_path, batch), f"{root}/features", batch_id)
+        batches.write_batch(touched_features(spark, data_dir, bars_path, batch, batch_id), f"{root}/features", batch_id)
 
     stream_bars(spark, feed_path, f"{root}/bars", f"{root}/checkpoint", max_files, after)
     return read_features(spark, f"{root}/features")
@@ -145,7 +146,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str, feed_path: str, root: s
     last batch's counts, and replaces the old log's.
     """
     def after(bars_path: str, batch: DataFrame, batch_id: int) -> None:
-        latest = feat.latest_rows(touched_features(spark, data_dir, bars_path, batch))
+        latest = feat.latest_rows(touched_features(spark, data_dir, bars_path, batch, batch_id))
         forecasts = scoring.forecast(latest, models.load(tables.model_store(spark, data_dir)))
         batches.write_batch(fl.log_records(forecasts, generated_at), f"{root}/records", batch_id)
 

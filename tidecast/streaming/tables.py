@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from tidecast.operators.joins import join_small
 from tidecast.sources import snapshots
 
 BATCH = "batch"
@@ -32,3 +33,9 @@ def newest(rows: DataFrame, *key: str) -> DataFrame:
     """For each key, all its rows of the last batch that has any."""
     last = F.max(BATCH).over(Window.partitionBy(*key))
     return rows.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
+
+
+def newest_of_few(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`newest` for a key with many rows each: only the keys and their last batches are shuffled."""
+    last = rows.groupBy(F.struct(key).alias("_key")).agg(F.max(BATCH).alias(BATCH))
+    return join_small(rows.withColumn("_key", F.struct(key)), last, ["_key", BATCH], "left_semi").drop("_key", BATCH)
