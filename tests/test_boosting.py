@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidecast.operators import boosting, training
 
@@ -50,3 +51,20 @@ def test_series_with_few_models_are_fitted_together():
     rows = pa.Table.from_pandas(pd.DataFrame({"symbol": symbols, "x": range(len(symbols))}))
     got = [[own["x"].tolist() for own in series] for series in training.whole_series(iter(rows.to_batches(4)), 2)]
     assert got == [[[0, 1, 2], [3, 4, 5, 6, 7]], [[8, 9], [10, 11, 12, 13]], [[14]]]
+
+
+def test_a_model_is_the_same_in_any_company():
+    # Made-up rows: two series of very different length.
+    rng = np.random.default_rng(8)
+    short, long = [boosting.Task(boosting.Binned(rng.normal(size=(n, 5))), rng.normal(size=n), "quantile", 0.9) for n in (120, 4000)]
+    (init, alone), (also, together) = (boosting.fit_all(tasks, n_estimators=30)[0] for tasks in ([short], [short, long]))
+    assert init == also and alone.records() == together.records()
+
+
+def test_groups_are_dealt_out_evenly(spark):
+    n_parts = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(8 * n_parts * 50).selectExpr("concat('S', id div 50) as symbol", "cast(id % 50 as int) as date")
+    parts = training.in_even_parts(rows, "symbol").withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in parts.groupBy("part").count().collect()]
+    assert sum(sizes) == rows.count() and max(sizes) <= 1.5 * 8 * 50
+    assert parts.select("symbol", "part").distinct().count() == 8 * n_parts
