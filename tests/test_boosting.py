@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidecast.config import FEATURES, ForecastConfig
 from tidecast.operators import boosting, training
 
 
@@ -68,3 +69,23 @@ def test_groups_are_dealt_out_evenly(spark):
     sizes = [r["count"] for r in parts.groupBy("part").count().collect()]
     assert sum(sizes) == rows.count() and max(sizes) <= 1.5 * 8 * 50
     assert parts.select("symbol", "part").distinct().count() == 8 * n_parts
+
+
+def test_folds_fitted_together_equal_each_fitted_alone(spark):
+    # Made-up rows: folds of two series, one without test rows and one without a symbol.
+    rng = np.random.default_rng(4)
+    frames = [pd.DataFrame(rng.normal(size=(70, len(FEATURES))), columns=list(FEATURES)).assign(
+        symbol=symbol, fold=fold, date=pd.date_range("2024-01-01", periods=70).date, t1=rng.normal(size=70), t5=rng.normal(size=70),
+        role=["train"] * 60 + ["test" if fold < 3 else "train"] * 10) for symbol in ("A", None) for fold in range(4)]
+    cfg = ForecastConfig().with_trees(5)
+    found = training.fit_and_predict(spark.createDataFrame(pd.concat(frames)), cfg).toPandas()
+    assert len(found) == 2 * 3 * 10 * 6
+    for rows in frames:
+        train, test = rows[rows.role == "train"], rows[rows.role == "test"]
+        own = found[(found.symbol.isna() if rows.symbol[0] is None else found.symbol == rows.symbol[0]) & (found.fold == rows.fold[0])]
+        assert len(own) == 6 * len(test)
+        for (horizon, alpha), values in own.groupby(["horizon", "alpha"], dropna=False):
+            objective, alpha = ("regression", None) if np.isnan(alpha) else ("quantile", float(alpha))
+            init, trees = boosting.fit(train[list(FEATURES)].to_numpy(), train[horizon].to_numpy(), objective, alpha,
+                                       seed=boosting.model_seed(cfg.seed, rows.symbol[0], horizon, objective, alpha), n_estimators=5)
+            assert np.allclose(values.sort_values("date").value, boosting.predict(trees, init, test[list(FEATURES)].to_numpy()), atol=1e-15)
