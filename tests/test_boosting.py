@@ -62,6 +62,37 @@ def test_a_model_is_the_same_in_any_company():
     assert init == also and alone.records() == together.records()
 
 
+def test_few_splits_are_grown_in_vain(monkeypatch):
+    # Made-up rows: only two features together tell the label, so the root gains less than the leaves below it.
+    rng = np.random.default_rng(6)
+    X = rng.normal(size=(6000, 3))
+    y = np.sign(X[:, 0] * X[:, 1]) * np.abs(X[:, 2]) + rng.normal(size=6000)
+    grown, cut = [], boosting._Level.cut
+    monkeypatch.setattr(boosting._Level, "cut", lambda self, leaf_of: grown.append(self.n_nodes) or cut(self, leaf_of))
+    _, nodes = boosting.fit(X, y, n_estimators=5, num_leaves=8)
+    assert len(nodes) == 5 * 15 and max(grown) <= 60
+
+
+def test_features_summed_together_give_the_same_trees(monkeypatch):
+    # Made-up rows: features of 2, 5 and more bins than are kept, one with gaps.
+    rng = np.random.default_rng(9)
+    X = np.column_stack([rng.integers(0, 2, 3000), rng.integers(0, 5, 3000), rng.normal(size=(3000, 4))])
+    X[::7, 4] = np.nan
+    y = X[:, 2] * X[:, 1] + rng.normal(size=3000)
+    data, widths = boosting.Binned(X), np.array([2, 5, 63, 63, 63, 63])
+    rows, weight = rng.permutation(3000)[:2000], rng.integers(1, 9, 2000).astype(float)
+    joint = boosting._JointBins(data.bins, widths)
+    assert len(joint.groups) < len(widths)
+    plain = np.concatenate([np.bincount(data.bins[rows, j], weight, n) for j, n in enumerate(widths)])
+    assert (joint.sums(rows, weight) == plain).all()
+    for objective, alpha in (("regression", None), ("quantile", 0.9)):
+        apart = boosting.fit(data, y, objective, alpha, n_estimators=10)
+        with monkeypatch.context() as patch:
+            patch.setattr(boosting, "LARGE_LEAF", 200)
+            patch.setattr(boosting, "LARGE_BLOCK_ROWS", 300)
+            assert repr(boosting.fit(data, y, objective, alpha, n_estimators=10)) == repr(apart)
+
+
 def test_groups_are_dealt_out_evenly(spark):
     n_parts = 4 * spark.sparkContext.defaultParallelism
     rows = spark.range(8 * n_parts * 50).selectExpr("concat('S', id div 50) as symbol", "cast(id % 50 as int) as date")
