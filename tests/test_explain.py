@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tidecast.config import FEATURES
 from tidecast.operators import boosting, explain, scoring
 from tidecast.plans import models as mjobs
+from tidecast.schemas import MODEL
 
 
 def arrays(nodes):
@@ -54,3 +56,22 @@ def test_models_travel_as_one_row(spark, odd_dir):
     plan = mjobs.score_saved_models(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate explode(trees" not in plan and scoring.NODE_ARRAYS.keys() <= set(
         scoring.model_arrays(mjobs.store(spark, odd_dir)).columns)
+
+
+def test_nodes_are_not_taken_apart_one_by_one(spark, odd_dir):
+    plan = mjobs.score_saved_models(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "trees" in plan
+
+
+def test_features_are_found_by_name(spark):
+    # A made-up model: its one split is on the second of its own features, which is the first of the feature list.
+    model = {"symbol": "A", "horizon": "t1", "objective": "regression", "alpha": None, "trained_through": None, "init": 1.0,
+             "trees": [(0, 0, 1, 0.5, True, 1, 2, None), (0, 1, None, None, None, None, None, -1.0),
+                       (0, 2, None, None, None, None, None, 2.0)]}
+    known, unknown = (next(scoring.model_arrays(spark.createDataFrame([{**model, "feature_names": names}], MODEL))
+                           .toPandas().itertuples()) for names in (["other", FEATURES[0]], ["other", "another"]))
+    X = np.full((3, len(FEATURES)), 9.0)
+    X[:, 0] = [0.5, 0.6, np.nan]
+    assert boosting.predict_arrays(**scoring.node_arrays(known), init=1.0, X=X).tolist() == [0.0, 3.0, 0.0]
+    with pytest.raises(ValueError, match="outside the feature list"):
+        scoring.node_arrays(unknown)
