@@ -73,6 +73,19 @@ def test_few_splits_are_grown_in_vain(monkeypatch):
     assert len(nodes) == 5 * 15 and max(grown) <= 60
 
 
+def test_finished_trees_are_not_searched_again(monkeypatch):
+    searched, first_splits = [], boosting._Level.first_splits
+    monkeypatch.setattr(boosting._Level, "first_splits",
+                        lambda self, roots: searched.append(roots.tolist()) or first_splits(self, roots))
+    # Two trees of two leaves each; the first one has found all its splits a level earlier.
+    level = boosting._Level(np.array([90, 90]), 2, 10)
+    level.offer(np.array([0, 1]), np.array([3.0, 2.0]))
+    level.split(np.array([0, 1]), np.array([5, 5]), np.array([True, True]))
+    level.offer(np.array([2, 3]), np.array([1.0, 1.0]))
+    level.offer(np.array([4, 5]), np.array([1.0, 0.0]))
+    assert searched == [[0], [1]]
+
+
 def test_features_summed_together_give_the_same_trees(monkeypatch):
     # Made-up rows: features of 2, 5 and more bins than are kept, one with gaps.
     rng = np.random.default_rng(9)
